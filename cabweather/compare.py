@@ -6,6 +6,7 @@ multisets (order ignored), and doubles must agree to 1e-9.
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -32,8 +33,10 @@ def _norm(v):
         return (1, round(v, 9))
     if isinstance(v, pd.Timestamp):
         return (1, v.to_pydatetime().replace(tzinfo=None).isoformat())
-    if hasattr(v, "isoformat"):
-        return (1, v.isoformat())
+    if isinstance(v, datetime.datetime):
+        return (1, v.replace(tzinfo=None).isoformat())
+    if isinstance(v, datetime.date):
+        return (1, datetime.datetime(v.year, v.month, v.day).isoformat())
     try:
         if pd.isna(v):
             return (0, "")
