@@ -187,3 +187,13 @@ WHERE source_file IN (SELECT file_name FROM trip_files WHERE state = 'present'
 DAILY_TRIP_LOAD_SQL = f"""SELECT * EXCLUDE (source_file) FROM {FACTS}
 WHERE source_file IN (SELECT file_name FROM trip_files WHERE state = 'present'
                       AND year_month IN ('2026-01', '2026-02', '2026-03'))"""
+
+TRIP_WEATHER_STREAM_JOIN_SQL = f"""SELECT {ENRICHED_COLUMNS}, category_meteo
+FROM {CALENDAR_FACTS}"""
+
+TRIP_COUNTS_HOURLY_SQL = f"""SELECT {hour_start('tpep_pickup_datetime')} AS window_start,
+    COUNT(*) AS nb_trips
+FROM yellow_trips
+WHERE tpep_pickup_datetime >= TIMESTAMP '2026-01-01'
+  AND tpep_pickup_datetime < TIMESTAMP '2026-04-01'
+GROUP BY 1"""

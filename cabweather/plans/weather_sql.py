@@ -12,7 +12,7 @@ _J = "(CASE WHEN json_valid(content) THEN CAST(content AS JSON) END)"
 _DT = (f"COALESCE(TRY_CAST({_J}->>'$.dt' AS BIGINT), "
        f"CAST(TRY_CAST({_J}->>'$.dt' AS DOUBLE) AS BIGINT))")
 _TS = f"make_timestamp(CAST({_DT} AS BIGINT) * 1000000)"
-_COND = f"{_J}->'$.weather[0]'->>'main'"
+_COND = f"({_J}->'$.weather[0]'->>'main')"
 
 DECODED_COLUMNS = f"""TRY_CAST({_J}->>'$.main.temp' AS DOUBLE) AS temperature,
     TRY_CAST({_J}->>'$.main.humidity' AS INTEGER) AS humidite,
@@ -60,7 +60,7 @@ FROM weather_history
 WHERE (category_meteo IS NOT NULL AND category_meteo NOT IN ('Clair', 'Pluvieux', 'Orageux', 'Autre'))
    OR (heure IS NOT NULL AND heure NOT BETWEEN 0 AND 23)"""
 
-_COD = f"{_J}->>'$.cod'"
+_COD = f"({_J}->>'$.cod')"
 _INCOMPLETE = (f"TRY_CAST({_J}->>'$.main.temp' AS DOUBLE) IS NULL "
                f"OR TRY_CAST({_J}->>'$.main.humidity' AS INTEGER) IS NULL "
                f"OR TRY_CAST({_J}->>'$.wind.speed' AS DOUBLE) IS NULL "
@@ -137,3 +137,14 @@ x AS (
     AND tpep_pickup_datetime < TIMESTAMP '2026-04-01' GROUP BY 1)
 SELECT COUNT(*) AS n_hours, corr(CAST(COALESCE(x.x, 0) AS DOUBLE), y.y) AS correlation
 FROM y LEFT JOIN x ON y.h = x.h"""
+
+WEATHER_CATEGORY_COUNTS_SQL = f"""SELECT category_meteo, COUNT(*) AS nb_documents
+FROM (SELECT {DECODED_COLUMNS} FROM weather_docs) GROUP BY category_meteo"""
+
+WEATHER_LATEST_PER_HOUR_SQL = f"""SELECT obs_hour, doc_id, fetched_at, meteo_timestamp,
+    category_meteo, temperature FROM (
+  SELECT {hour_start('meteo_timestamp')} AS obs_hour, *,
+         row_number() OVER (PARTITION BY {hour_start('meteo_timestamp')}
+                            ORDER BY fetched_at DESC, doc_id DESC) AS rn
+  FROM (SELECT doc_id, fetched_at, {DECODED_COLUMNS} FROM weather_docs)
+  WHERE meteo_timestamp IS NOT NULL) WHERE rn = 1"""
