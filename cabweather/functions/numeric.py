@@ -8,8 +8,11 @@ hundredths: sums are exact, and the final division rounds half away from zero
 with integer arithmetic.  All expressions are built-in Spark expressions, so
 they stay inside generated code.
 
-Sums are accumulated as ``DECIMAL(38, 0)`` so that totals over very large
-tables cannot overflow a 64-bit integer.
+Sums over scanned rows are 64-bit integers of hundredths: 10**12 rows
+averaging up to 92,000 (dollars or percent) fit, and Spark's ANSI mode (the
+default) raises on overflow instead of wrapping.  Sums that are multiplied
+by repeat counts (the hour-of-day fan-out) are taken as ``DECIMAL(38, 0)``,
+which cannot overflow; they run over small pre-aggregates.
 """
 
 from __future__ import annotations
@@ -30,27 +33,35 @@ def hundredths(col: Column | str) -> Column:
     return F.rint(_c(col) * 100).cast("long")
 
 
-def exact_sum(col: Column | str) -> Column:
-    """Aggregate: exact sum of an integer column, NULLs skipped."""
-    return F.sum(_c(col).cast(EXACT))
+def exact_sum(col: Column | str, wide: bool = False) -> Column:
+    """Aggregate: exact sum of an integer column, NULLs skipped.
+
+    64-bit by default; ``wide`` sums as ``DECIMAL(38, 0)``.
+    """
+    return F.sum(_c(col).cast(EXACT if wide else "long"))
 
 
 def _trunc_div(a: Column, b: Column) -> Column:
     """``a div b`` for a non-negative ``a`` and positive ``b``, as ``BIGINT``.
 
-    ``a - a % b`` is a multiple of ``b``, so the decimal division is exact.
+    ``a - a % b`` is a multiple of ``b``, so the division is exact: in
+    decimal arithmetic always, in double arithmetic while the operands stay
+    below 2**53.
     """
     return ((a - a % b) / b).cast("long")
 
 
-def round_ratio(num: Column | str, den: Column | str) -> Column:
+def round_ratio(num: Column | str, den: Column | str, wide: bool = True) -> Column:
     """``num / den`` rounded to a whole number, ties away from zero.
 
     ``num`` and ``den`` are integers.  The result is a ``BIGINT``, NULL when
-    either input is NULL or ``den`` is not positive.
+    either input is NULL or ``den`` is not positive.  ``wide`` computes in
+    ``DECIMAL(38, 0)``, for sums of any size; per-row values (below 2**52)
+    use ``wide=False``, which stays in 64-bit arithmetic and is much faster.
     """
-    n = _c(num).cast(EXACT)
-    d = _c(den).cast(EXACT)
+    t = EXACT if wide else "long"
+    n = _c(num).cast(t)
+    d = _c(den).cast(t)
     q = _trunc_div(F.abs(n) * 2 + d, d * 2)
     return F.when(d > 0, F.when(n < 0, -q).otherwise(q))
 
@@ -97,5 +108,5 @@ def mean_2dp_agg(col: Column | str, weight: Column | str | None = None) -> Colum
     h = hundredths(col)
     if weight is None:
         return mean_2dp(exact_sum(h), F.count(h))
-    w = _c(weight)
-    return mean_2dp(exact_sum(h * w), exact_sum(F.when(h.isNotNull(), w)))
+    w = _c(weight).cast(EXACT)
+    return mean_2dp(exact_sum(h * w, wide=True), exact_sum(F.when(h.isNotNull(), w), wide=True))

@@ -41,7 +41,7 @@ def trip_duration(pickup: Column | str, dropoff: Column | str) -> Column:
     timestamps this is the wall-clock difference.
     """
     seconds = F.unix_timestamp(_c(dropoff)) - F.unix_timestamp(_c(pickup))
-    return round_ratio(seconds * 100, F.lit(60)) / 100.0
+    return round_ratio(seconds * 100, F.lit(60), wide=False) / 100.0
 
 
 def distance_band(distance: Column | str) -> Column:
@@ -70,7 +70,7 @@ def tip_percent(tip: Column | str, fare: Column | str) -> Column:
     """
     t = hundredths(tip)
     f = hundredths(fare)
-    exact = round_ratio(t * 10000, f) / 100.0
+    exact = round_ratio(t * 10000, f, wide=False) / 100.0
     return F.when(f.isNull() | (f <= 0), F.lit(0.0)).otherwise(exact)
 
 

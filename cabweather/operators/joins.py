@@ -63,6 +63,21 @@ def keyed_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     return out.drop(salted_small[small_key]).drop(salted_small["_salt"]).drop(salted_big["_salt"])
 
 
+def spread_before_fan_out(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster's cores when it has fewer partitions.
+
+    A fan-out multiplies every input row many times; on an input read as a
+    few large splits, those few tasks would produce the whole output.
+    Redistributing the (narrow) input rows first costs one small shuffle.
+    Large inputs already have more partitions than cores and are left as
+    they are, so this never adds a shuffle of a big table.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 # ---------------------------------------------------------------------------
 # Hour-of-day matching (the warehouse model's rule)
 # ---------------------------------------------------------------------------
@@ -86,7 +101,7 @@ def trip_enriched(facts: DataFrame, weather: DataFrame) -> DataFrame:
     A row with no observation of its hour appears once with NULL
     ``category_meteo``.  Rows out = sum over fact rows of max(1, matches).
     """
-    trips = facts.select(*ENRICHED_TRIP_COLUMNS)
+    trips = spread_before_fan_out(facts.select(*ENRICHED_TRIP_COLUMNS))
     joined = keyed_join(trips, hour_category_weights(weather), "pickup_hour", "heure", "left")
     repeat = F.explode(F.array_repeat(F.lit(0), F.coalesce(F.col("w"), F.lit(1)).cast("int")))
     return joined.select(*ENRICHED_TRIP_COLUMNS, "category_meteo", repeat.alias("_r")).drop("_r")
@@ -98,7 +113,7 @@ def trips_with_weather(facts: DataFrame, weather: DataFrame) -> DataFrame:
     obs = (weather.where(F.col("heure").isNotNull())
            .groupBy("heure", "category_meteo", "meteo_timestamp")
            .agg(F.count(F.lit(1)).alias("w")))
-    trips = facts.select(*ENRICHED_TRIP_COLUMNS)
+    trips = spread_before_fan_out(facts.select(*ENRICHED_TRIP_COLUMNS))
     joined = keyed_join(trips, obs, "pickup_hour", "heure", "inner")
     repeat = F.explode(F.array_repeat(F.lit(0), F.col("w").cast("int")))
     return joined.select(*ENRICHED_TRIP_COLUMNS, "category_meteo", "meteo_timestamp",

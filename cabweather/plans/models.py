@@ -83,13 +83,16 @@ def high_value_customers(spark: SparkSession, data_dir: str,
 
 def high_value_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched rows of the high-value passenger groups."""
+    work_dir(spark)
     facts, weather = facts_and_weather(spark, data_dir)
-    hv = A.high_value_customers(facts, weather)
+    # A handful of rows; checkpointed so the size check does not rescan trips.
+    hv = A.high_value_customers(facts, weather).checkpoint()
     return J.high_value_trips(J.trip_enriched(facts, weather), hv)
 
 
 def high_value_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-value enriched rows per pick-up hour, most first."""
+    work_dir(spark)
     return A.high_value_by_hour(*facts_and_weather(spark, data_dir))
 
 
@@ -152,7 +155,7 @@ def weather_mobility_questions(spark: SparkSession, data_dir: str,
     pre = (facts.groupBy("pickup_hour", "passenger_count", tip_h.alias("tip_h"),
                          F.col("Pourcentage_pourboire").isNotNull().alias("has_tip"))
            .agg(F.count(F.lit(1)).alias("n"),
-                F.sum(amt_h.cast("decimal(38,0)")).alias("amt_s"),
+                F.sum(amt_h).alias("amt_s"),
                 F.count(amt_h).alias("amt_n"))
            .checkpoint())
     # high-value groups: per (passenger count, hour)
