@@ -80,3 +80,11 @@ class Warehouse:
         """Expose a query as a named (temporary) view."""
         df.createOrReplaceTempView(name)
         return df
+
+
+def create_layers(spark: SparkSession, root: str) -> Warehouse:
+    """Create the three layers as databases located under ``root`` (if absent)
+    and return the warehouse over them."""
+    for layer in LAYERS:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{os.path.join(root, layer)}'")
+    return Warehouse(spark, root)
