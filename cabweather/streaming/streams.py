@@ -13,9 +13,9 @@ Exactly-once results:
   :class:`~cabweather.sources.weather_store.WeatherStore`, which skips
   documents already recorded as consumed, so a replayed micro-batch after a
   crash adds nothing.
-* Running aggregates are written as whole tables (complete mode) or merged
-  by key into a versioned table (update mode); replaying a batch rewrites
-  the same values.
+* Running aggregates are stored as new snapshots of a versioned table
+  (complete mode) or merged by key into one (update mode); replaying a batch
+  writes the same values again, and nothing is deleted.
 * The stream-static join writes to a file sink, whose commit log makes each
   micro-batch's output visible exactly once.
 
@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cabweather.functions.trips import hour_start
 from cabweather.operators.facts import ENRICHED_TRIP_COLUMNS, fact_taxi_trips
 from cabweather.operators.joins import keyed_join, calendar_hour_weather
-from cabweather.operators.upsert import KeyedTable
+from cabweather.operators.upsert import KeyedTable, SnapshotTable
 from cabweather.operators.weather import dim_weather
 from cabweather.plans.loads import load_documents
 from cabweather.sources.weather_store import WeatherStore
@@ -93,14 +93,14 @@ def ingest_weather(docs: DataFrame, store: WeatherStore, checkpoint: str) -> Str
             .trigger(availableNow=True).start())
 
 
-def category_counts(docs: DataFrame, sink_dir: str, checkpoint: str) -> StreamingQuery:
+def category_counts(docs: DataFrame, table: SnapshotTable, checkpoint: str) -> StreamingQuery:
     """Running count of decoded documents per category (complete mode); each
-    micro-batch replaces the sink table with the current counts."""
+    micro-batch stores the current counts as a new snapshot of ``table``."""
     counts = (dim_weather(docs).groupBy("category_meteo")
               .agg(F.count(F.lit(1)).alias("nb_documents")))
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        df.write.mode("overwrite").parquet(sink_dir)
+        table.replace(df)
     return (counts.writeStream.outputMode("complete").foreachBatch(batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 

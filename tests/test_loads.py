@@ -112,3 +112,32 @@ def test_hourly_load_marks_every_document_of_the_hour(spark, tmp_path):
     # 20-minute fetches: hours 00 (docs 0-2), 01 (3-5), 02 (6); the last of each wins.
     assert sorted(r.temperature for r in out.collect()) == [2.0, 5.0, 6.0]
     assert store.pending(_docs(spark, range(0, 7))).count() == 0
+
+
+def test_read_whole_documents_and_json_lines(spark, tmp_path):
+    from cabweather.operators.weather import dim_weather
+    from cabweather.sources.documents import read_weather_documents
+    d = tmp_path / "docs"
+    d.mkdir()
+    # Made-up documents: one pretty-printed over several lines, one truncated.
+    (d / "meteo_2026-01-01_00.json").write_text(
+        '{\n  "weather": [{"main": "Clear"}],\n  "main": {"temp": 1.5, "humidity": 40},\n'
+        '  "wind": {"speed": 3.0},\n  "dt": 1767225600\n}\n')
+    (d / "meteo_2026-01-01_01.json").write_text('{\n  "weather": [{"main": "Rain"}')
+    docs = read_weather_documents(spark, str(d))
+    rows = sorted((r.file_name, r.temperature, r.category_meteo)
+                  for r in dim_weather(docs, keep=("file_name",)).collect())
+    assert rows == [("meteo_2026-01-01_00.json", 1.5, "Clair"), ("meteo_2026-01-01_01.json", None, "Autre")]
+    jl = tmp_path / "lines"
+    jl.mkdir()
+    (jl / "batch.jsonl").write_text('{"main": {"temp": 1}}\n{"main": {"temp": 2}}\n')
+    lines = read_weather_documents(spark, str(jl), lines=True)
+    assert lines.select("doc_id").distinct().count() == 2
+
+
+def test_create_layers(spark, tmp_path):
+    from cabweather.sources.warehouse import LAYERS, create_layers
+    wh = create_layers(spark, str(tmp_path / "wh"))
+    names = {r.namespace for r in spark.sql("SHOW DATABASES").collect()}
+    assert set(LAYERS) <= names
+    assert wh.path("processed_zone", "dim_weather").endswith("processed_zone/dim_weather")

@@ -3,9 +3,7 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
-from cabweather.operators.upsert import KeyedTable
+from cabweather.operators.upsert import KeyedTable, SnapshotTable
 from cabweather.sources.warehouse import Warehouse
 from cabweather.sources.weather_store import WeatherStore
 from cabweather.streaming import streams as S
@@ -45,13 +43,15 @@ def test_whole_json_files_stream(spark, tmp_path):
 
 
 def test_category_counts_survive_restart(spark, tmp_path):
-    landing, ckpt, sink = (str(tmp_path / p) for p in ("landing", "ckpt", "sink"))
+    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    sink = str(tmp_path / "counts")
     _land(_docs(spark, range(0, 3)), landing)
-    S.category_counts(S.landed_docs(spark, landing), sink, ckpt).awaitTermination()
+    S.category_counts(S.landed_docs(spark, landing), SnapshotTable(spark, sink), ckpt).awaitTermination()
     _land(_docs(spark, range(3, 6)), landing)
-    S.category_counts(S.landed_docs(spark, landing), sink, ckpt).awaitTermination()
-    S.category_counts(S.landed_docs(spark, landing), sink, ckpt).awaitTermination()
-    assert [tuple(r) for r in spark.read.parquet(sink).collect()] == [("Clair", 6)]
+    # A new process would find the table's versions again from storage.
+    S.category_counts(S.landed_docs(spark, landing), SnapshotTable(spark, sink), ckpt).awaitTermination()
+    S.category_counts(S.landed_docs(spark, landing), SnapshotTable(spark, sink), ckpt).awaitTermination()
+    assert [tuple(r) for r in SnapshotTable(spark, sink).read().collect()] == [("Clair", 6)]
 
 
 def test_hourly_trip_counts_count_late_records(spark, tmp_path):
@@ -74,4 +74,16 @@ def test_hourly_trip_counts_count_late_records(spark, tmp_path):
     assert got == [(dt.datetime(2026, 1, 31, 23), 2), (dt.datetime(2026, 2, 2, 10), 1),
                    (dt.datetime(2026, 2, 3, 9), 1)]
     assert os.path.isdir(ckpt)
-    assert F is not None
+
+
+def test_keyed_table_newest_wins_and_rerun_is_idempotent(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    schema = "k int, v string, t int"
+    batch1 = spark.createDataFrame([(1, "a", 1), (2, "b", 1), (None, "x", 9)], schema)
+    batch2 = spark.createDataFrame([(1, "c", 2), (2, "old", 0), (3, "d", 2)], schema)
+    KeyedTable(wh, "processed_zone", "kt", key="k", order=("t",)).merge(batch1)
+    KeyedTable(wh, "processed_zone", "kt", key="k", order=("t",)).merge(batch2)
+    t = KeyedTable(wh, "processed_zone", "kt", key="k", order=("t",))
+    t.merge(batch2)
+    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "c", 2), (2, "b", 1), (3, "d", 2)]
+    assert t.version() == 3
