@@ -8,6 +8,8 @@ are wall-clock values that do not depend on the session time zone.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -100,6 +102,15 @@ def hour_start(ts: Column | str) -> Column:
                                 F.lit(0), F.lit(0))
 
 
+def ntz_literal(value: datetime.datetime) -> Column:
+    """A wall-clock time as a ``TIMESTAMP_NTZ`` literal.
+
+    ``F.lit`` of a Python datetime makes a session-zone ``TIMESTAMP``, which
+    shifts when cast; casting its text is independent of the session zone.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def year_month(ts: Column | str) -> Column:
     """``YYYY-MM`` of a timestamp."""
     return F.date_format(_c(ts), "yyyy-MM")

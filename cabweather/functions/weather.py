@@ -15,6 +15,8 @@ import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cabweather.functions.trips import ntz_literal
+
 # The five paths read from a document, plus the response code.
 DOC_SCHEMA = (
     "weather array<struct<main: string>>, "
@@ -73,7 +75,7 @@ def observation_time(epoch_seconds: Column | str, zone: str = "UTC") -> Column:
     The default gives UTC clock time.  The result does not depend on the
     session time zone.
     """
-    utc = F.timestamp_add("SECOND", _c(epoch_seconds), F.lit(_EPOCH).cast("timestamp_ntz"))
+    utc = F.timestamp_add("SECOND", _c(epoch_seconds), ntz_literal(_EPOCH))
     if zone == "UTC":
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cabweather.functions import weather as W
 from cabweather.functions.numeric import mean_2dp_agg, pct_2dp
-from cabweather.functions.trips import hour_start
+from cabweather.functions.trips import hour_start, ntz_literal
 from cabweather.operators import checks as C
 from cabweather.operators.weather import (
     WEATHER_COLUMNS, dim_weather, document_status, latest_per_hour,
@@ -91,7 +91,7 @@ def weather_history_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _period_hours(spark: SparkSession, start: datetime.datetime, end: datetime.datetime) -> DataFrame:
     n = int((end - start).total_seconds() // 3600)
-    base = F.lit(start).cast("timestamp_ntz")
+    base = ntz_literal(start)
     return spark.range(n).select(F.col("id").alias("i"),
                                  F.timestamp_add("HOUR", F.col("id"), base).alias("hour_start"))
 
@@ -168,7 +168,7 @@ def demand_temperature_correlation(spark: SparkSession, data_dir: str,
     Hours of the period with a temperature are used; an hour without trips
     counts 0 trips.  Both sides are reduced to one row per hour first.
     """
-    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    lo, hi = ntz_literal(start), ntz_literal(end)
     t = F.col("tpep_pickup_datetime")
     trips = (tables.trips(spark, data_dir).where((t >= lo) & (t < hi))
              .groupBy(hour_start(t).alias("h")).agg(F.count(F.lit(1)).alias("x")))

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabweather.functions.trips import hour_start
+from cabweather.functions.trips import hour_start, ntz_literal
 from cabweather.operators.facts import ENRICHED_TRIP_COLUMNS, fact_taxi_trips
 from cabweather.operators.joins import keyed_join, calendar_hour_weather
 from cabweather.operators.upsert import KeyedTable, SnapshotTable
@@ -54,7 +54,7 @@ def event_instant(ts_ntz) -> F.Column:
 def instant_to_ntz(ts) -> F.Column:
     """Inverse of :func:`event_instant`."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_add("SECOND", F.unix_timestamp(c), F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", F.unix_timestamp(c), ntz_literal(_EPOCH))
 
 
 def landed_docs(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -132,7 +132,7 @@ def hourly_trip_counts(trips: DataFrame, table: KeyedTable, checkpoint: str,
     ``lateness`` behind the latest pick-up still count; state for older
     windows is dropped.  Windows are upserted by start as counts change.
     """
-    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    lo, hi = ntz_literal(start), ntz_literal(end)
     t = F.col("tpep_pickup_datetime")
     ev = (trips.where((t >= lo) & (t < hi))
           .select(event_instant(t).alias("ev"))

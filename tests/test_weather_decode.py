@@ -82,3 +82,12 @@ def test_checks(spark):
     assert C.enforce_checks(w.where("category_meteo = 'Clair' or category_meteo is null")).count() == 2
     with pytest.raises(Exception, match="weather check failed"):
         C.enforce_checks(w).collect()
+
+
+def test_decode_ignores_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = _decode(spark, [DOC])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert rows[0][4] == dt.datetime(2024, 1, 7, 18, 0) and rows[0][6] == 18
