@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cabweather.functions.trips import hour_start
 from cabweather.operators.facts import ENRICHED_TRIP_COLUMNS
+from cabweather.operators.layout import spread_to_cores
 
 # Largest weather side broadcast to every task (rows, after reduction).
 MAX_BROADCAST_ROWS = 2_000_000
@@ -63,21 +64,6 @@ def keyed_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     return out.drop(salted_small[small_key]).drop(salted_small["_salt"]).drop(salted_big["_salt"])
 
 
-def spread_before_fan_out(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over the cluster's cores when it has fewer partitions.
-
-    A fan-out multiplies every input row many times; on an input read as a
-    few large splits, those few tasks would produce the whole output.
-    Redistributing the (narrow) input rows first costs one small shuffle.
-    Large inputs already have more partitions than cores and are left as
-    they are, so this never adds a shuffle of a big table.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 # ---------------------------------------------------------------------------
 # Hour-of-day matching (the warehouse model's rule)
 # ---------------------------------------------------------------------------
@@ -95,16 +81,35 @@ def hour_weights(weather: DataFrame) -> DataFrame:
             .groupBy("heure").agg(F.count(F.lit(1)).alias("w")))
 
 
+def trip_enriched_weighted(facts: DataFrame, weather: DataFrame) -> DataFrame:
+    """The enriched trip model in weighted form: each fact row once per
+    weather category of its hour of day, with ``w`` = the observations of
+    that hour and category (1 with a NULL category when the hour has none).
+
+    The weather side has at most 24 rows per category, so the join is a
+    broadcast; no trip row is shuffled and nothing is repeated yet.
+    """
+    trips = spread_to_cores(facts.select(*ENRICHED_TRIP_COLUMNS))
+    joined = keyed_join(trips, hour_category_weights(weather), "pickup_hour", "heure", "left")
+    return joined.select(*ENRICHED_TRIP_COLUMNS, "category_meteo",
+                         F.coalesce(F.col("w"), F.lit(1)).cast("long").alias("w"))
+
+
+def expand_weighted(weighted: DataFrame, weight: str = "w") -> DataFrame:
+    """Repeat each row ``weight`` times and drop the weight column."""
+    cols = [c for c in weighted.columns if c != weight]
+    spread = spread_to_cores(weighted)
+    repeat = F.explode(F.array_repeat(F.lit(0), F.col(weight).cast("int")))
+    return spread.select(*cols, repeat.alias("_r")).drop("_r")
+
+
 def trip_enriched(facts: DataFrame, weather: DataFrame) -> DataFrame:
     """Each fact row paired with every observation of the same hour of day.
 
     A row with no observation of its hour appears once with NULL
     ``category_meteo``.  Rows out = sum over fact rows of max(1, matches).
     """
-    trips = spread_before_fan_out(facts.select(*ENRICHED_TRIP_COLUMNS))
-    joined = keyed_join(trips, hour_category_weights(weather), "pickup_hour", "heure", "left")
-    repeat = F.explode(F.array_repeat(F.lit(0), F.coalesce(F.col("w"), F.lit(1)).cast("int")))
-    return joined.select(*ENRICHED_TRIP_COLUMNS, "category_meteo", repeat.alias("_r")).drop("_r")
+    return expand_weighted(trip_enriched_weighted(facts, weather))
 
 
 def trips_with_weather(facts: DataFrame, weather: DataFrame) -> DataFrame:
@@ -113,7 +118,7 @@ def trips_with_weather(facts: DataFrame, weather: DataFrame) -> DataFrame:
     obs = (weather.where(F.col("heure").isNotNull())
            .groupBy("heure", "category_meteo", "meteo_timestamp")
            .agg(F.count(F.lit(1)).alias("w")))
-    trips = spread_before_fan_out(facts.select(*ENRICHED_TRIP_COLUMNS))
+    trips = spread_to_cores(facts.select(*ENRICHED_TRIP_COLUMNS))
     joined = keyed_join(trips, obs, "pickup_hour", "heure", "inner")
     repeat = F.explode(F.array_repeat(F.lit(0), F.col("w").cast("int")))
     return joined.select(*ENRICHED_TRIP_COLUMNS, "category_meteo", "meteo_timestamp",

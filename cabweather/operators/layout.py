@@ -1,0 +1,21 @@
+"""Partition layout helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_to_cores(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster's cores when it has fewer partitions.
+
+    A small input stored as one file with few row groups is read as a few
+    splits, and every later step would run in that many tasks.  When a step
+    multiplies rows (a fan-out) or encodes them (a table write), it is
+    cheaper to redistribute the input rows first with one small shuffle.
+    Large inputs already have more partitions than cores and are returned
+    unchanged, so this never adds a shuffle of a big table.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -53,13 +53,27 @@ def trip_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("rows_written", F.col("rows_read")))
 
 
+def publish_trip_enriched(wh: Warehouse, facts: DataFrame, weather: DataFrame) -> DataFrame:
+    """Store the enriched trip model and publish its rows as ``trip_enriched``.
+
+    The table holds the weighted form (one row per trip and weather category
+    with the repeat count ``w``); the view repeats each row ``w`` times.  The
+    stored table stays the size of the trips times the categories of an hour,
+    where the repeated rows would be the trips times the observations of an
+    hour, which grows with every day of weather history.
+    """
+    wh.write(J.trip_enriched_weighted(facts, weather), "data_warehouse", "trip_enriched_weighted")
+    rows = J.expand_weighted(wh.read("data_warehouse", "trip_enriched_weighted"))
+    return Warehouse.publish_view(rows, "trip_enriched")
+
+
 def trip_enriched(spark: SparkSession, data_dir: str,
                   warehouse: Warehouse | None = None) -> DataFrame:
     """Each trip paired with every stored observation of its hour of day;
-    stored as a warehouse table."""
+    stored in the warehouse and published as a view."""
     facts, weather = facts_and_weather(spark, data_dir)
     wh = warehouse or Warehouse(spark, run_dir(spark, "enriched"))
-    return wh.publish(J.trip_enriched(facts, weather), "data_warehouse", "trip_enriched")
+    return publish_trip_enriched(wh, facts, weather)
 
 
 def trip_summary_per_hour(spark: SparkSession, data_dir: str,
@@ -120,8 +134,9 @@ def build_warehouse_models(spark: SparkSession, data_dir: str,
                            warehouse: Warehouse | None = None) -> DataFrame:
     """Build the warehouse layer and return the hourly summary.
 
-    Publishes staging views of facts and weather, stores trip_enriched,
-    trip_summary_per_hour and high_value_customers.  The two aggregates are
+    Publishes staging views of facts and weather, stores trip_enriched (in
+    weighted form, see :func:`publish_trip_enriched`), trip_summary_per_hour
+    and high_value_customers.  The two aggregates are
     computed from the facts and weather with eager aggregation rather than by
     re-reading the (much larger) enriched table.
     """
@@ -129,7 +144,7 @@ def build_warehouse_models(spark: SparkSession, data_dir: str,
     facts, weather = facts_and_weather(spark, data_dir)
     staged_trips = Warehouse.publish_view(stage_trips(facts), "source_fact_taxi_trips")
     staged_weather = Warehouse.publish_view(stage_weather(weather), "source_dim_weather")
-    wh.publish(J.trip_enriched(staged_trips, staged_weather), "data_warehouse", "trip_enriched")
+    publish_trip_enriched(wh, staged_trips, staged_weather)
     summary = wh.publish(A.trip_summary_per_hour(staged_trips, staged_weather),
                          "data_warehouse", "trip_summary_per_hour")
     wh.publish(A.high_value_customers(staged_trips, staged_weather),

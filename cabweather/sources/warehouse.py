@@ -15,6 +15,8 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cabweather.operators.layout import spread_to_cores
+
 log = logging.getLogger(__name__)
 
 LAYERS = ("source_data", "processed_zone", "data_warehouse")
@@ -50,6 +52,7 @@ class Warehouse:
         so counting costs no second pass over the data.
         """
         obs = Observation(f"rows_{layer}_{name}") if count_rows else None
+        df = spread_to_cores(df)
         out = df.observe(obs, F.count(F.lit(1)).alias("rows")) if obs else df
         w = out.write.mode(mode)
         if partition_by:
@@ -63,7 +66,7 @@ class Warehouse:
                            partition_by: tuple[str, ...]) -> int:
         """Overwrite only the partitions present in ``df``; others stay."""
         obs = Observation(f"rows_{layer}_{name}")
-        out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        out = spread_to_cores(df).observe(obs, F.count(F.lit(1)).alias("rows"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(layer, name)))
         return obs.get["rows"]
