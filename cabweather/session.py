@@ -36,18 +36,20 @@ def build_session(app_name: str = "cabweather", master: str | None = None,
 def work_dir(spark: SparkSession) -> str:
     """The shared work folder: ``spark.checkpoint.dir`` of the session.
 
-    Set only when absent and Spark runs locally.
+    When the setting is absent and Spark runs locally, a private folder is
+    created and registered as the context's checkpoint folder (the setting
+    itself cannot change at run time); on a cluster that is an error.
     """
-    d = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if d:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(d)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(d)
         return d.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
     d = tempfile.mkdtemp(prefix="cabweather-")
-    spark.conf.set(CHECKPOINT_KEY, d)
-    spark.sparkContext.setCheckpointDir(d)
+    sc.setCheckpointDir(d)
     return d
 
 
