@@ -14,6 +14,11 @@ def spread_to_cores(df: DataFrame) -> DataFrame:
     cheaper to redistribute the input rows first with one small shuffle.
     Large inputs already have more partitions than cores and are returned
     unchanged, so this never adds a shuffle of a big table.
+
+    Call it on data read from storage (a scan, possibly filtered and
+    projected): counting its partitions runs nothing.  On a plan that
+    already shuffles, adaptive execution would have to run those stages to
+    know the partition count.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

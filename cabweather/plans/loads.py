@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cabweather.functions.trips import hour_start
 from cabweather.operators import quality as Q
 from cabweather.operators.facts import FACT_COLUMNS, RAW_RECORD_COLUMNS, fact_taxi_trips
+from cabweather.operators.layout import spread_to_cores
 from cabweather.operators.weather import WEATHER_COLUMNS, dim_weather, latest_per_hour
 from cabweather.session import run_dir
 from cabweather.sources import tables
@@ -53,7 +54,8 @@ def _log_rows(label: str, df: DataFrame) -> None:
 
 def land_months(spark: SparkSession, data_dir: str, wh: Warehouse, months=DEFAULT_MONTHS) -> None:
     """Land the requested months into the raw table, replacing their partitions."""
-    rows = select_months(tables.trip_files(spark, data_dir), tables.trips(spark, data_dir), months)
+    records = spread_to_cores(tables.trips(spark, data_dir))
+    rows = select_months(tables.trip_files(spark, data_dir), records, months)
     wh.replace_partitions(rows.select(*RAW_RECORD_COLUMNS, "year_month"), *RAW_TABLE,
                           partition_by=("year_month",))
 
@@ -129,7 +131,7 @@ def daily_trip_load(spark: SparkSession, data_dir: str, months=DEFAULT_MONTHS,
     """
     wh = _wh(spark, warehouse, "daily")
     land_months(spark, data_dir, wh, months)
-    raw = wh.read(*RAW_TABLE).where(F.col("year_month").isin(list(months)))
+    raw = spread_to_cores(wh.read(*RAW_TABLE).where(F.col("year_month").isin(list(months))))
     facts = fact_taxi_trips(raw, keep=("source_file",))
     written = wh.write(facts.select(*FACT_COLUMNS), *FACT_TABLE)
     _log_rows("read", raw)
@@ -145,7 +147,7 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str,
     to the quarantine table; returns the quarantine.
     """
     wh = _wh(spark, warehouse, "quarantine")
-    raw = tables.trips(spark, data_dir).select(*RAW_RECORD_COLUMNS)
+    raw = spread_to_cores(tables.trips(spark, data_dir).select(*RAW_RECORD_COLUMNS))
     tagged = raw.withColumn("reason", Q.quarantine_reason())
     wh.write(fact_taxi_trips(tagged.where(F.col("reason").isNull())), *FACT_TABLE)
     wh.write(tagged.where(F.col("reason").isNotNull()), "processed_zone", "quarantined_trips")

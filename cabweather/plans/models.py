@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cabweather.operators import aggregates as A
 from cabweather.operators import joins as J
 from cabweather.operators.facts import FACT_COLUMNS, fact_taxi_trips, stage_trips
+from cabweather.operators.layout import spread_to_cores
 from cabweather.operators.weather import stage_weather
 from cabweather.session import run_dir, work_dir
 from cabweather.sources import tables
@@ -35,7 +36,7 @@ def build_fact_taxi_trips(spark: SparkSession, data_dir: str,
     Logs rows read per monthly file and rows written; returns the stored table.
     """
     wh = warehouse or Warehouse(spark, run_dir(spark, "facts"))
-    raw = tables.trips(spark, data_dir)
+    raw = spread_to_cores(tables.trips(spark, data_dir))
     written = wh.write(fact_taxi_trips(raw), "processed_zone", "fact_taxi_trips")
     log.info("fact_taxi_trips: %s rows written", written)
     return wh.read("processed_zone", "fact_taxi_trips").select(*FACT_COLUMNS)
