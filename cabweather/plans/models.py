@@ -37,6 +37,9 @@ def build_fact_taxi_trips(spark: SparkSession, data_dir: str,
     """
     wh = warehouse or Warehouse(spark, run_dir(spark, "facts"))
     raw = spread_to_cores(tables.trips(spark, data_dir))
+    # Rows read per monthly file: one row per file reaches the driver.
+    for r in raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect():
+        log.info("read %s: %d rows", r.source_file, r.n)
     written = wh.write(fact_taxi_trips(raw), "processed_zone", "fact_taxi_trips")
     log.info("fact_taxi_trips: %s rows written", written)
     return wh.read("processed_zone", "fact_taxi_trips").select(*FACT_COLUMNS)
