@@ -149,9 +149,13 @@ def build_warehouse_models(spark: SparkSession, data_dir: str,
     staged_trips = Warehouse.publish_view(stage_trips(facts), "source_fact_taxi_trips")
     staged_weather = Warehouse.publish_view(stage_weather(weather), "source_dim_weather")
     publish_trip_enriched(wh, staged_trips, staged_weather)
-    summary = wh.publish(A.trip_summary_per_hour(staged_trips, staged_weather),
+    # One small pre-aggregate (24 rows per passenger count) feeds both
+    # aggregate models, so the trips are scanned once more, not twice.
+    work_dir(spark)
+    sums = A.hour_passenger_sums(staged_trips).checkpoint()
+    summary = wh.publish(A.trip_summary_from_sums(sums, staged_weather),
                          "data_warehouse", "trip_summary_per_hour")
-    wh.publish(A.high_value_customers(staged_trips, staged_weather),
+    wh.publish(A.high_value_from_passenger_hours(sums, staged_weather),
                "data_warehouse", "high_value_customers")
     return summary
 
