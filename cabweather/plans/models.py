@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabweather.functions.numeric import EXACT, hundredths
 from cabweather.operators import aggregates as A
 from cabweather.operators import joins as J
 from cabweather.operators.facts import FACT_COLUMNS, fact_taxi_trips, stage_trips
@@ -172,9 +173,8 @@ def weather_mobility_questions(spark: SparkSession, data_dir: str,
     work_dir(spark)
     facts, weather = facts_and_weather(spark, data_dir)
     w = weather.select("heure", "category_meteo").checkpoint()
-    tip_h = F.when(F.col("Pourcentage_pourboire").isNotNull(),
-                   F.rint(F.col("Pourcentage_pourboire") * 100).cast("long"))
-    amt_h = F.rint(F.col("total_amount") * 100).cast("long")
+    tip_h = hundredths("Pourcentage_pourboire")
+    amt_h = hundredths("total_amount")
     pre = (facts.groupBy("pickup_hour", "passenger_count", tip_h.alias("tip_h"),
                          F.col("Pourcentage_pourboire").isNotNull().alias("has_tip"))
            .agg(F.count(F.lit(1)).alias("n"),
@@ -184,7 +184,7 @@ def weather_mobility_questions(spark: SparkSession, data_dir: str,
     # high-value groups: per (passenger count, hour)
     pc_hour = (pre.groupBy("passenger_count", "pickup_hour")
                .agg(F.sum("n").alias("n"), F.sum("amt_s").alias("amt_s"),
-                    F.sum(F.col("tip_h").cast("decimal(38,0)") * F.col("n")).alias("tip_s"),
+                    F.sum(F.col("tip_h").cast(EXACT) * F.col("n")).alias("tip_s"),
                     F.sum(F.when(F.col("has_tip"), F.col("n"))).alias("tip_n")))
     hv = A.high_value_from_passenger_hours(pc_hour, w)
     q1 = A.high_value_by_hour_from_passenger_hours(pc_hour, hv, w)

@@ -119,14 +119,40 @@ def weather_category_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows are the distinct stored rows with a time, ordered by time then
     category.  An episode starts where the category differs from the
     previous row's; a running count of starts numbers the episodes.
+
+    The series is split by day so that windows run per day in parallel.
+    Two small per-day tables carry what crosses midnight: the last category
+    of the previous day (whether a day's first row starts an episode) and the
+    number of episodes started before each day (to number them globally).
+    Only those per-day tables, one row per day, are ordered as a whole.
     """
     rows = (tables.weather_history(spark, data_dir).select(*WEATHER_COLUMNS)
-            .where(F.col("meteo_timestamp").isNotNull()).distinct())
-    order = Window.orderBy("meteo_timestamp", "category_meteo")
-    prev = F.lag("category_meteo").over(order)
-    starts = rows.withColumn("_start", F.when(prev.eqNullSafe(F.col("category_meteo")), 0).otherwise(1))
-    numbered = starts.withColumn("_episode", F.sum("_start").over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .where(F.col("meteo_timestamp").isNotNull()).distinct()
+            .withColumn("_day", F.to_date("meteo_timestamp")))
+    # Distinct rows ordered by all their columns: a total order, so the two
+    # window passes below see tied rows in the same order.
+    order_cols = ["meteo_timestamp", "category_meteo"] + [
+        c for c in WEATHER_COLUMNS if c not in ("meteo_timestamp", "category_meteo")]
+    in_day = Window.partitionBy("_day").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    rows = rows.withColumn("_pos", F.row_number().over(in_day)).withColumn(
+        "_prev", F.lag("category_meteo").over(in_day))
+    day_order = Window.orderBy("_day")
+    days = (rows.groupBy("_day")
+            .agg(F.max_by("category_meteo", F.struct(*order_cols)).alias("_last"))
+            .select("_day", F.lag("_last").over(day_order).alias("_prev_day_last"),
+                    F.lag("_day").over(day_order).isNotNull().alias("_has_prev_day")))
+    first_in_day = F.col("_pos") == 1
+    prev = F.when(first_in_day, F.col("_prev_day_last")).otherwise(F.col("_prev"))
+    has_prev = ~first_in_day | F.col("_has_prev_day")
+    same = has_prev & prev.eqNullSafe(F.col("category_meteo"))
+    starts = (rows.join(days, "_day")
+              .withColumn("_start", F.when(same, 0).otherwise(1)))
+    per_day = (starts.groupBy("_day").agg(F.sum("_start").alias("_n"))
+               .withColumn("_before", F.coalesce(F.sum("_n").over(
+                   day_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    numbered = (starts.join(per_day.select("_day", "_before"), "_day")
+                .withColumn("_episode", F.col("_before") + F.sum("_start").over(
+                    in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     return (numbered.groupBy("_episode").agg(
         F.first("category_meteo").alias("category_meteo"),
         F.min("meteo_timestamp").alias("start_ts"), F.max("meteo_timestamp").alias("end_ts"),

@@ -99,12 +99,15 @@ empty AS (
 runs AS (SELECT hour_start, i - row_number() OVER (ORDER BY i) AS g FROM empty)
 SELECT hour_start, CAST(COUNT(*) OVER (PARTITION BY g) AS INTEGER) AS run_hours FROM runs"""
 
+_ALL_ORDER = ("temperature NULLS FIRST, humidite NULLS FIRST, vent_speed NULLS FIRST, "
+              "condition_meteo NULLS FIRST, heure NULLS FIRST, jour_semaine NULLS FIRST")
+
 WEATHER_CATEGORY_EPISODES_SQL = f"""WITH r AS (
   SELECT DISTINCT {WEATHER_COLUMNS} FROM weather_history WHERE meteo_timestamp IS NOT NULL),
 s AS (SELECT *, CASE WHEN lag(category_meteo) OVER w IS NOT DISTINCT FROM category_meteo
                      THEN 0 ELSE 1 END AS st
-      FROM r WINDOW w AS (ORDER BY meteo_timestamp, category_meteo)),
-e AS (SELECT *, SUM(st) OVER (ORDER BY meteo_timestamp, category_meteo
+      FROM r WINDOW w AS (ORDER BY meteo_timestamp, category_meteo, {_ALL_ORDER})),
+e AS (SELECT *, SUM(st) OVER (ORDER BY meteo_timestamp, category_meteo, {_ALL_ORDER}
                               ROWS UNBOUNDED PRECEDING) AS ep FROM s)
 SELECT first(category_meteo) AS category_meteo, MIN(meteo_timestamp) AS start_ts,
        MAX(meteo_timestamp) AS end_ts, COUNT(*) AS n_observations FROM e GROUP BY ep"""
