@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 
 
 def facts_and_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The trip facts (derived from the raw trips) and the stored weather."""
     return fact_taxi_trips(tables.trips(spark, data_dir)), tables.weather_history(spark, data_dir)
 
 
