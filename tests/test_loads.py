@@ -141,3 +141,23 @@ def test_create_layers(spark, tmp_path):
     names = {r.namespace for r in spark.sql("SHOW DATABASES").collect()}
     assert set(LAYERS) <= names
     assert wh.path("processed_zone", "dim_weather").endswith("processed_zone/dim_weather")
+
+
+def test_quarantine_split_is_complete(spark, medium_dir, tmp_path):
+    from cabweather.sources import tables
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    q = loads.quarantine_invalid_trips(spark, medium_dir, warehouse=wh)
+    facts = wh.read(*loads.FACT_TABLE)
+    assert q.count() + facts.count() == tables.trips(spark, medium_dir).count()
+    assert {r.reason for r in q.select("reason").distinct().collect()} <= {
+        "dropoff_null", "negative_duration", "outside_month"}
+
+
+def test_daily_load_rerun_gives_the_same_tables(spark, medium_dir, tmp_path):
+    from cabweather.compare import rows_of
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    first = rows_of(loads.daily_trip_load(spark, medium_dir, warehouse=wh).toPandas())
+    raw_first = wh.read(*loads.RAW_TABLE).count()
+    second = rows_of(loads.daily_trip_load(spark, medium_dir, warehouse=wh).toPandas())
+    assert first == second
+    assert wh.read(*loads.RAW_TABLE).count() == raw_first == len(first)
