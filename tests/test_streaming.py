@@ -87,3 +87,41 @@ def test_keyed_table_newest_wins_and_rerun_is_idempotent(spark, tmp_path):
     t.merge(batch2)
     assert sorted(tuple(r) for r in t.read().collect()) == [(1, "c", 2), (2, "b", 1), (3, "d", 2)]
     assert t.version() == 3
+
+
+def test_crash_after_append_replays_without_duplicates(spark, tmp_path):
+    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    store = WeatherStore(Warehouse(spark, str(tmp_path / "wh")))
+    _land(_docs(spark, range(0, 4)), landing)
+    real_append = store.append
+    calls = {"n": 0}
+
+    def append_then_crash(decoded, check=True):
+        n = real_append(decoded, check)
+        calls["n"] += 1
+        if calls["n"] == 1:
+            # The rows are stored, but the batch fails before Spark records
+            # its progress, as when the driver dies at that moment.
+            raise RuntimeError("simulated crash after append")
+        return n
+
+    store.append = append_then_crash
+    q = S.ingest_weather(S.landed_docs(spark, landing), store, ckpt)
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert q.exception() is not None
+    S.ingest_weather(S.landed_docs(spark, landing), store, ckpt).awaitTermination()
+    assert sorted(r.temperature for r in store.rows().collect()) == [0.0, 1.0, 2.0, 3.0]
+
+
+def test_uncommitted_version_is_ignored(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    t = KeyedTable(wh, "processed_zone", "kt", key="k", order=("t",))
+    t.merge(spark.createDataFrame([(1, "a", 1)], "k int, v string, t int"))
+    # A folder left by a write that never committed (no _SUCCESS marker).
+    (tmp_path / "wh" / "processed_zone" / "kt" / "v=00000007").mkdir()
+    assert t.version() == 1
+    t.merge(spark.createDataFrame([(1, "b", 2)], "k int, v string, t int"))
+    assert t.version() == 2 and [tuple(r) for r in t.read().collect()] == [(1, "b", 2)]
