@@ -83,8 +83,11 @@ class Warehouse:
 
 
 def create_layers(spark: SparkSession, root: str) -> Warehouse:
-    """Create the three layers as databases located under ``root`` (if absent)
-    and return the warehouse over them."""
+    """Create the three layers as databases located under ``root`` and the
+    empty weather table, each only if absent; return the warehouse."""
+    from cabweather.sources.weather_store import WeatherStore, empty_weather
     for layer in LAYERS:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{os.path.join(root, layer)}'")
-    return Warehouse(spark, root)
+    wh = Warehouse(spark, root)
+    WeatherStore(wh).create_from(empty_weather(spark))
+    return wh

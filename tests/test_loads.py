@@ -141,6 +141,11 @@ def test_create_layers(spark, tmp_path):
     names = {r.namespace for r in spark.sql("SHOW DATABASES").collect()}
     assert set(LAYERS) <= names
     assert wh.path("processed_zone", "dim_weather").endswith("processed_zone/dim_weather")
+    store = WeatherStore(wh)
+    assert store.exists() and store.rows().count() == 0
+    assert dict(store.rows().dtypes)["meteo_timestamp"] == "timestamp_ntz"
+    create_layers(spark, str(tmp_path / "wh"))   # a second call changes nothing
+    assert store.rows().count() == 0
 
 
 def test_quarantine_split_is_complete(spark, medium_dir, tmp_path):
