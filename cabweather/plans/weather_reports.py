@@ -105,10 +105,17 @@ def weather_coverage_gaps(spark: SparkSession, data_dir: str,
     seen = (tables.weather_history(spark, data_dir)
             .where(F.col("meteo_timestamp").isNotNull())
             .select(hour_start("meteo_timestamp").alias("hour_start")).distinct())
-    empty = hours.join(seen, "hour_start", "left_anti")
-    # Consecutive empty hours share i - rank; the period bounds the rows.
-    run = F.col("i") - F.row_number().over(Window.orderBy("i"))
-    runs = empty.withColumn("_run", run)
+    empty = hours.join(seen, "hour_start", "left_anti").withColumn("_day", F.to_date("hour_start"))
+    # Consecutive empty hours share i - rank, where rank counts empty hours
+    # up to i.  The rank is the empty hours of earlier days (a running sum
+    # over one row per day) plus the position within the day (a window per
+    # day), so no window orders all hours in one task.
+    in_day = F.row_number().over(Window.partitionBy("_day").orderBy("i"))
+    per_day = (empty.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_before", F.coalesce(F.sum("_n").over(
+                   Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    runs = (empty.join(per_day.select("_day", "_before"), "_day")
+            .withColumn("_run", F.col("i") - F.col("_before") - in_day))
     return runs.select("hour_start", F.count(F.lit(1)).over(Window.partitionBy("_run"))
                        .cast("int").alias("run_hours"))
 
