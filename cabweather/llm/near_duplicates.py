@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabweather.llm.components import components
-from cabweather.llm.tables import documents, id_and_text, stored
+from cabweather.llm.tables import documents, id_and_text, small_enough, stored
 from cabweather.llm.words import U, in_blocks, mix
 
 SHINGLE = 5
@@ -85,6 +85,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles as 32 bits: enough to tell those of a few texts apart."""
     for batch in batches:
         for row, words in in_blocks(batch.column("text")):
             n = len(words.counts)
@@ -92,7 +93,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             ends = np.searchsorted(text, np.arange(n + 1))
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").slice(row, n),
-                "shingles": pa.array([shingle[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
+                "shingles": pa.array([(shingle[a:b] >> U(32)).astype(np.uint32).tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
             })
 
 
@@ -124,7 +125,7 @@ def link(ids: np.ndarray, side: np.ndarray, sets: list[np.ndarray], similarity:
 def _compare(table: pa.Table) -> pa.Table:
     table = table.combine_chunks()
     ids = table["doc_id"].to_numpy()
-    sets = [np.frombuffer(b.as_buffer(), U) for b in table["shingles"]]
+    sets = [np.frombuffer(b.as_buffer(), np.uint32) for b in table["shingles"]]
     found = link(ids, table["side"].to_numpy(), sets, SIMILARITY)
     linked = found != ids
     return pa.table({"a": ids[linked], "b": found[linked]})
@@ -154,7 +155,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                      .select("bucket", "doc_id", "blocks",
                              F.pmod(F.xxhash64("doc_id", F.lit(1)), "blocks").cast("int").alias("side")),
                      "near-buckets")
-    sets = (texts.join(members.select("doc_id").distinct(), "doc_id")
+    candidates = stored(members.select("doc_id").distinct(), "near-candidates")
+    sets = (texts.join(small_enough(candidates), "doc_id", "left_semi")
             .mapInArrow(_shingle_sets, "doc_id long, shingles binary"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     links = (members.select("*", other)

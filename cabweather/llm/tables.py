@@ -32,6 +32,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_enough(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``df``, a stored table of narrow rows, to be broadcast if it has at most ``rows`` rows.
+
+    A larger one is joined by a shuffle of both sides.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once a session, for functions that run there."""
     sc, name = spark.sparkContext, "cabweather-package.zip"
