@@ -3,12 +3,15 @@
 A window is ``WINDOW`` consecutive words of one document.  Every word covered by a window
 whose words also stand at any other place, in the same document or another, is removed.
 
-Repeated windows are found by doubling the length.  A repeated window of 35 words contains
-repeated runs of 9, and of 18, so only stretches around repeated runs of one length are
-looked at in the next.  At each length a window is represented by one of its runs, the one
-with the smallest hash, which is the same run wherever the window occurs.  Neighbouring
-windows mostly share it, so about one run in fourteen is counted over the corpus.  Nothing
-is lost: the last level counts whole windows, by two independent 64-bit hashes.
+Repeated windows are found by letting the length of repeated runs grow:
+
+1. A window is represented by its run of ``RUN`` words with the smallest hash, which is the
+   same run wherever the window occurs.  Neighbouring windows mostly share it, so about one run
+   in fourteen is counted.  Only runs that stand at two places go on.
+2. Such a run is extended to the whole stretch of the windows it represents, up to twice a
+   window less nine words.  Where that stretch is repeated, so are all its windows.
+3. Where a run is repeated in different stretches, as at the edge of a passage, one of each
+   kind is taken apart into its windows, and these are counted.
 """
 
 from __future__ import annotations
@@ -17,17 +20,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabweather.llm.tables import documents, ship_package, stored
-from cabweather.llm.words import U, Words, in_blocks, of_hashes
+from cabweather.llm.tables import documents, ship_package, small_enough, stored
+from cabweather.llm.words import Words, in_blocks
 
 WINDOW = 35
-#: (run length, hash) of each level.
-LEVELS = [((WINDOW + 3) // 4, 1), ((WINDOW + 1) // 2, 1), (WINDOW, 1), (WINDOW, 2)]
-KEY = ["_id", "_text_key", "_from"]
+RUN = 9
+KEY = "_id long, _text_key long"
+SPAN = f"{KEY}, _from int, n int"
 
 
 def windows(words: Words) -> np.ndarray:
@@ -37,15 +41,15 @@ def windows(words: Words) -> np.ndarray:
     return np.arange(len(text)) - np.repeat(np.cumsum(length) - length, length) + words.first[text]
 
 
-def representatives(words: Words, starts: np.ndarray, length: int, base: int) -> np.ndarray:
-    """For each window, the place of its run of ``length`` words with the smallest hash.
+def representatives(words: Words, starts: np.ndarray) -> np.ndarray:
+    """For each window, the place of its run of ``RUN`` words with the smallest hash.
 
     The first of equal ones counts.  Neighbouring pairs are reduced in steps of doubled width.
     """
     if not len(starts):
         return starts
-    run = words.runs(np.arange(len(words.hashes) - length + 1), length, base)
-    least, width, places = np.arange(len(run)), 1, WINDOW - length + 1
+    run = words.runs(np.arange(len(words.hashes) - RUN + 1), RUN)
+    least, width, places = np.arange(len(run)), 1, WINDOW - RUN + 1
 
     def lower(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.where(run[a] <= run[b], a, b)
@@ -56,70 +60,84 @@ def representatives(words: Words, starts: np.ndarray, length: int, base: int) ->
     return lower(least[starts], least[starts + places - width])
 
 
-def _blocks(column: pa.Array) -> Iterator[tuple[int, Words]]:
-    if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
-        yield from in_blocks(column)
-    else:
-        for i in range(0, len(column), 256):
-            yield i, of_hashes(column.slice(i, 256))
-
-
-def _count(length: int, base: int) -> Callable:
-    """Each row's representative runs and the number of places where each stands."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, words in _blocks(batch.column("words")):
-                at = np.unique(representatives(words, windows(words), length, base))
-                text, found = np.searchsorted(words.first, at, "right") - 1, words.runs(at, length, base)
-                order = np.lexsort((found, text))
-                text, found = text[order], found[order]
-                new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (found[1:] != found[:-1]))[:len(at)])
-                owner = pa.array(text[new] + row)
-                yield pa.record_batch({k: batch.column(k).take(owner) for k in KEY} | {
-                    "run": found[new].view(np.int64), "places": np.diff(np.append(new, len(at)))})
-    return run
-
-
-def _narrow(length: int, base: int) -> Callable:
-    """The stretches of each row covered by windows whose representative is repeated."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            repeated = batch.column("repeated")
-            for row, words in _blocks(batch.column("words")):
-                starts = windows(words)
-                found = words.runs(representatives(words, starts, length, base), length, base)
-                text = np.searchsorted(words.first, starts, "right") - 1
-                hit = np.zeros(len(starts), bool)
-                edges = np.searchsorted(text, np.arange(len(words.counts) + 1))
-                for i in np.flatnonzero(np.diff(edges)):
-                    mine = slice(edges[i], edges[i + 1])
-                    hit[mine] = np.isin(found[mine], repeated[row + int(i)].values.to_numpy().view(U))
-                starts, text = starts[hit], text[hit]
-                new = np.append(True, (starts[1:] > starts[:-1] + WINDOW) | (text[1:] != text[:-1]))[:len(starts)]
-                begin = starts[new]
-                end = starts[np.append(new[1:], True)[:len(starts)]] + WINDOW
-                owner = pa.array(text[new] + row)
-                since = batch.column("_from").take(owner).to_numpy() + begin - words.first[text[new]]
-                yield pa.record_batch({
-                    "_id": batch.column("_id").take(owner), "_text_key": batch.column("_text_key").take(owner),
-                    "_from": since.astype(np.int32),
-                    "words": pa.array([words.hashes[a:b].tobytes() for a, b in zip(begin, end)], pa.binary())})
-    return run
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each representative run with the stretch of its windows: first word, length and hash."""
+    number = TaskContext.get().partitionId() << 40
+    for batch in batches:
+        for row, words in in_blocks(batch.column("words")):
+            starts = windows(words)
+            at = representatives(words, starts)
+            new = np.flatnonzero(np.append(True, at[1:] != at[:-1])[:len(at)])
+            since, length = starts[new], np.diff(np.append(new, len(at))) + WINDOW - 1
+            text = np.searchsorted(words.first, since, "right") - 1
+            owner = pa.array(text + row)
+            yield pa.record_batch({
+                "_id": batch.column("_id").take(owner), "_text_key": batch.column("_text_key").take(owner),
+                "_from": (since - words.first[text]).astype(np.int32), "n": length.astype(np.int32),
+                "place": np.arange(number, number + len(new)), "run": words.runs(at[new], RUN).view(np.int64),
+                "stretch": words.runs(since, length, 2).view(np.int64)})
+            number += len(new)
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of the stretches listed for each text."""
+    for batch in batches:
+        for row, words in in_blocks(batch.column("words")):
+            listed = batch.column("stretches").slice(row, len(words.counts))
+            text = np.repeat(np.arange(len(listed)), np.diff(listed.offsets.to_numpy()))
+            since, n, alone = (x.to_numpy(zero_copy_only=False) for x in listed.flatten().flatten())
+            many = n - WINDOW + 1
+            step = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+            text, since = np.repeat(text, many), np.repeat(since, many) + step
+            owner = pa.array(text + row)
+            yield pa.record_batch({
+                "_id": batch.column("_id").take(owner), "_text_key": batch.column("_text_key").take(owner),
+                "_from": since.astype(np.int32), "n": np.full(len(since), WINDOW, np.int32),
+                "window": words.runs(since + words.first[text], WINDOW, 2).view(np.int64),
+                "alone": np.repeat(alone, many)})
+
+
+def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Overlapping and adjoining stretches of each text as one."""
+    for batch in batches:
+        merged = []
+        for stretches in batch.column("stretches").to_pylist():
+            joined: list[list[int]] = []
+            for s in sorted(stretches, key=lambda s: s["_from"]):
+                if joined and s["_from"] <= joined[-1][0] + joined[-1][1]:
+                    joined[-1][1] = max(joined[-1][1], s["_from"] + s["n"] - joined[-1][0])
+                else:
+                    joined.append([s["_from"], s["n"]])
+            merged.append([{"_from": a, "n": n} for a, n in joined])
+        yield pa.record_batch({"_id": batch.column("_id"), "_text_key": batch.column("_text_key"),
+                               "stretches": pa.array(merged, batch.column("stretches").type)})
 
 
 def repeated_stretches(texts: DataFrame) -> DataFrame:
-    """Stretches of repeated windows: ``_id``, ``_text_key``, first word ``_from``, ``words`` (8 bytes each).
+    """``_id``, ``_text_key``, ``stretches`` (first word, number of words) covered by repeated windows.
 
-    ``texts`` has ``_id``, ``_text_key``, ``_from`` (0) and the text as ``words``.
+    ``texts`` has ``_id``, ``_text_key`` and the text as ``words``.
     """
-    for level in LEVELS:
-        runs = texts.mapInArrow(_count(*level), "_id long, _text_key long, _from int, run long, places long")
-        runs = stored(runs, "repeat-runs")
-        repeated = runs.groupBy("run").agg(F.sum("places").alias("n")).where("n > 1").select("run")
-        hits = runs.join(repeated, "run").groupBy(*KEY).agg(F.collect_list("run").alias("repeated"))
-        texts = stored(texts.join(hits, KEY).mapInArrow(
-            _narrow(*level), "_id long, _text_key long, _from int, words binary"), "repeat-stretches")
-    return texts
+    span = ["_id", "_text_key", "_from", "n"]
+    runs = stored(texts.mapInArrow(_runs, f"{SPAN}, place long, run long, stretch long"), "repeat-runs")
+    repeated = (runs.groupBy("run").agg(F.count("*").alias("_n"), F.min("stretch").alias("_a"),
+                                        F.max("stretch").alias("_b")).where("_n > 1")
+                .select("run", (F.col("_a") != F.col("_b")).alias("differ")))
+    runs = stored(runs.join(repeated, "run"), "repeat-candidates")
+    kinds = stored(runs.where("differ").groupBy("run", "stretch")
+                   .agg(F.count("*").alias("_n"), F.min("place").alias("place")), "repeat-kinds")
+    whole = runs.where("differ").join(kinds.where("_n > 1").select("run", "stretch"), ["run", "stretch"])
+    apart = stored(runs.join(kinds.select("place", (F.col("_n") == 1).alias("alone")), "place")
+                   .groupBy("_id", "_text_key").agg(F.collect_list(F.struct("_from", "n", "alone")).alias("stretches")),
+                   "repeat-edges")
+    some = texts.join(small_enough(apart.select("_id", "_text_key")), ["_id", "_text_key"], "left_semi")
+    single = stored(some.join(apart, ["_id", "_text_key"])
+                    .mapInArrow(_windows, f"{SPAN}, window long, alone boolean"), "repeat-windows")
+    twice = single.groupBy("window").agg(F.count("*").alias("_n")).where("_n > 1").select("window")
+    found = (runs.where("NOT differ").select(*span).union(whole.select(*span))
+             .union(single.where("alone").join(twice, "window").select(*span)))
+    return stored(found.groupBy("_id", "_text_key").agg(F.collect_list(F.struct("_from", "n")).alias("stretches"))
+                  .mapInArrow(_join_up, f"{KEY}, stretches array<struct<_from: int, n: int>>"), "repeat-stretches")
 
 
 def cut(words: Words, text: int, stretches: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -172,11 +190,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = docs.drop("n_words", "n_removed")
     key = [F.col(id_col).cast("long").alias("_id"), F.xxhash64(text_col).alias("_text_key")]
     found = repeated_stretches(docs.where(F.length(text_col) >= 2 * WINDOW - 1)
-                               .select(*key, F.lit(0).alias("_from"), F.col(text_col).alias("words")))
-    spans = (found.select("_id", "_text_key", F.struct("_from", (F.length("words") / 8).cast("int").alias("n"))
-                          .alias("s"))
-             .groupBy("_id", "_text_key").agg(F.collect_set("s").alias("_stretches")))
-    marked = (docs.join(spans, (key[0] == spans["_id"]) & (key[1] == spans["_text_key"]), "left")
+                               .select(*key, F.col(text_col).alias("words")))
+    found = found.withColumnRenamed("stretches", "_stretches")
+    marked = (docs.join(small_enough(found), (key[0] == found["_id"]) & (key[1] == found["_text_key"]), "left")
               .drop("_id", "_text_key"))
     schema = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType())])

@@ -138,12 +138,3 @@ def in_blocks(texts: pa.Array, size: int = PIECE, fold: np.ndarray | None = None
         part, ends = data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
         yield i, split(part if fold is None else fold[part], ends)
         i = j
-
-
-def of_hashes(rows: pa.Array) -> Words:
-    """Words known only by their hashes: each row holds those of one run as 64-bit integers."""
-    lists = [np.frombuffer(b.as_buffer(), U) for b in rows]
-    words = Words(np.zeros(0, np.uint8), np.zeros(0, np.int64), np.zeros(0, np.int64),
-                  np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int64))
-    words.__dict__["hashes"] = np.concatenate([*lists, np.zeros(0, U)])
-    return words
