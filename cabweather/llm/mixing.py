@@ -29,7 +29,7 @@ def word_count(text: str) -> Column:
 
 def plain_share(text: str) -> Column:
     """The share of characters that are neither digits nor symbols, at least 0.05: a cheap quality weight."""
-    plain = F.length(F.translate(text, SYMBOLS, "")) / F.length(text)
+    plain = F.try_divide(F.length(F.translate(text, SYMBOLS, "")), F.length(text))
     return F.greatest(F.coalesce(plain, F.lit(0.0)), F.lit(0.05))
 
 
