@@ -46,23 +46,32 @@ def _c(col: Column | str) -> Column:
 
 
 def parse_document(content: Column | str) -> Column:
-    """Parse a document's text into the :data:`DOC_SCHEMA` struct."""
-    return F.from_json(_c(content), DOC_SCHEMA)
+    """Parse a document's text into the :data:`DOC_SCHEMA` struct.
+
+    The text is parsed as a member of an object, which rejects anything after its end.
+    """
+    wrapped = F.concat(F.lit('{"d":'), _c(content), F.lit("}"))
+    return F.from_json(wrapped, f"d struct<{DOC_SCHEMA}>")["d"]
+
+
+def _number(text: Column) -> Column:
+    """``text`` if it is written as a JSON number, else NULL (``5d`` and ``NaN`` are none)."""
+    return F.when(F.trim(text).rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"), text)
 
 
 def to_double(text: Column) -> Column:
     """Numeric text (a JSON number or a number sent as text) as DOUBLE."""
-    return text.try_cast("double")
+    return _number(text).try_cast("double")
 
 
 def to_int(text: Column) -> Column:
     """Numeric text as INT; a whole number written with a fraction (``81.0``) converts too."""
-    return F.coalesce(text.try_cast("int"), _whole(text.try_cast("double")).try_cast("int"))
+    return F.coalesce(_number(text).try_cast("int"), _whole(to_double(text)).try_cast("int"))
 
 
 def to_epoch_seconds(text: Column) -> Column:
     """Numeric text as whole epoch seconds (``BIGINT``)."""
-    return F.coalesce(text.try_cast("long"), _whole(text.try_cast("double")).try_cast("long"))
+    return F.coalesce(_number(text).try_cast("long"), _whole(to_double(text)).try_cast("long"))
 
 
 def _whole(d: Column) -> Column:
@@ -73,9 +82,11 @@ def observation_time(epoch_seconds: Column | str, zone: str = "UTC") -> Column:
     """Epoch seconds as the zoneless clock time in ``zone`` (``TIMESTAMP_NTZ``).
 
     The default gives UTC clock time.  The result does not depend on the
-    session time zone.
+    session time zone.  Seconds outside the years 1 to 9999 give NULL.
     """
-    utc = F.timestamp_add("SECOND", _c(epoch_seconds), ntz_literal(_EPOCH))
+    seconds = _c(epoch_seconds)
+    seconds = F.when(seconds.between(-62135596800, 253402300799), seconds)
+    utc = F.timestamp_add("SECOND", seconds, ntz_literal(_EPOCH))
     if zone == "UTC":
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)

@@ -79,7 +79,7 @@ def document_status(docs: DataFrame) -> DataFrame:
               .when(error, "error_response")
               .when(incomplete, "incomplete"))
     return (docs.select("*", W.parse_document("content").alias(_DOC),
-                        F.expr("try_parse_json(content) is not null").alias("_valid"))
+                        F.expr("try_parse_json(concat('{\"d\":', content, '}')) is not null").alias("_valid"))
             .select(*docs.columns, status.alias("status"),
                     F.when(valid, cod).alias("cod"))
             )

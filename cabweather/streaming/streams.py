@@ -123,20 +123,17 @@ def latest_per_observation_hour(docs: DataFrame, table: KeyedTable, checkpoint:
 
 
 def hourly_trip_counts(trips: DataFrame, table: KeyedTable, checkpoint: str,
-                       start: datetime.datetime, end: datetime.datetime,
-                       lateness: str = "7 days") -> StreamingQuery:
+                       start: datetime.datetime, end: datetime.datetime) -> StreamingQuery:
     """Tumbling one-hour pick-up counts over a trip stream.
 
-    Rows outside ``[start, end)`` are dropped before the watermark, so a
-    stray far-future record cannot close every window.  Records up to
-    ``lateness`` behind the latest pick-up still count; state for older
-    windows is dropped.  Windows are upserted by start as counts change.
+    Every row in ``[start, end)`` counts, however late it arrives: there is no
+    watermark, and the hours of the period bound the state.  Windows are
+    upserted by start as counts change.
     """
     lo, hi = ntz_literal(start), ntz_literal(end)
     t = F.col("tpep_pickup_datetime")
     ev = (trips.where((t >= lo) & (t < hi))
-          .select(event_instant(t).alias("ev"))
-          .withWatermark("ev", lateness))
+          .select(event_instant(t).alias("ev")))
     counts = (ev.groupBy(F.window("ev", "1 hour"))
               .agg(F.count(F.lit(1)).alias("nb_trips"))
               .select(instant_to_ntz(F.col("window.start")).alias("window_start"), "nb_trips"))

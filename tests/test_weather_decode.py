@@ -91,3 +91,13 @@ def test_decode_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert rows[0][4] == dt.datetime(2024, 1, 7, 18, 0) and rows[0][6] == 18
+
+
+def test_malformed_documents_give_nulls(spark):
+    """Made-up documents: an absurd time, trailing text, and texts that only look like numbers."""
+    texts = ['{"dt": 100000000000000, "main": {"temp": 1}}', '{"dt": 0, "main": {"temp": 1}} xyz',
+             '{"dt": 0, "main": {"temp": "5d"}}', '{"dt": 0, "main": {"temp": "NaN"}}']
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, content string")
+    rows = dim_weather(docs, keep=("doc_id",)).orderBy("doc_id").collect()
+    assert [r.temperature for r in rows] == [1.0, None, None, None]
+    assert [r.meteo_timestamp is None for r in rows] == [True, True, False, False]
