@@ -1,67 +1,20 @@
 """Trip-weather joins.
 
-Trips are the large side; weather is small and grows with the length of the
-history (about one observation an hour), not with the number of trips.  The
-joins therefore keep the trips where they are and bring weather to them:
-
-* The weather side is broadcast only after its row count has been checked
-  against ``max_broadcast_rows``.  Above the limit, the join shuffles both
-  sides on the key *and* a salt, because the hour-of-day key has only 24
-  values and a calendar hour can hold a large share of all trips: the salt
-  spreads each hot key over many tasks, and the weather rows are replicated
-  once per salt value.
-* The hour-of-day fan-out (every trip repeated once per stored observation
-  of its hour, whatever the date) is produced from weather reduced to
-  ``(heure, category_meteo, w)``, at most 24 rows per category, and each
-  trip row is repeated ``w`` times by a generator instead of a many-to-many
-  join.
+Trips are the large side.  The weather is first reduced to the columns and
+rows that a join needs; where that takes an aggregation, the result is stored,
+so that Spark knows its real size.  The joins themselves are plain: Spark
+broadcasts a small weather side and shuffles a large one, where adaptive
+execution splits the busy hours.  The same joins work on a stream of trips.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabweather.functions.trips import hour_start
-from cabweather.operators.facts import ENRICHED_TRIP_COLUMNS
-from cabweather.operators.layout import spread_to_cores
-
-# Largest weather side broadcast to every task (rows, after reduction).
-MAX_BROADCAST_ROWS = 2_000_000
-# Salt values used when the weather side is too large to broadcast.
-SALTS = 64
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """``small`` marked for broadcast if it has at most ``max_rows`` rows, else None."""
-    n = small.count()
-    return F.broadcast(small) if n <= max_rows else None
-
-
-def _row_salt(salts: int) -> Column:
-    # Position-derived, so a recomputed task assigns the same salts, and
-    # identical repeated rows still spread over all salt values.
-    return F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(salts))
-
-
-def keyed_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-               how: str = "left", max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-               salts: int = SALTS) -> DataFrame:
-    """Equi-join ``big.big_key = small.small_key`` without shuffling ``big`` when
-    ``small`` is small, and with a salted shuffle when it is not.
-
-    ``how`` is ``left`` or ``inner``.  ``small_key`` is dropped from the result.
-    """
-    b = bounded_broadcast(small, max_broadcast_rows)
-    if b is not None:
-        out = big.join(b, big[big_key] == b[small_key], how)
-        return out.drop(b[small_key])
-    salted_big = big.withColumn("_salt", _row_salt(salts))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    cond = ((salted_big[big_key] == salted_small[small_key])
-            & (salted_big["_salt"] == salted_small["_salt"]))
-    out = salted_big.join(salted_small, cond, how)
-    return out.drop(salted_small[small_key]).drop(salted_small["_salt"]).drop(salted_big["_salt"])
+from cabweather.operators.facts import ENRICHED_TRIP_COLUMNS, enriched_trip_columns
+from cabweather.sources.warehouse import stored
 
 
 # ---------------------------------------------------------------------------
@@ -81,26 +34,10 @@ def hour_weights(weather: DataFrame) -> DataFrame:
             .groupBy("heure").agg(F.count(F.lit(1)).alias("w")))
 
 
-def trip_enriched_weighted(facts: DataFrame, weather: DataFrame) -> DataFrame:
-    """The enriched trip model in weighted form: each fact row once per
-    weather category of its hour of day, with ``w`` = the observations of
-    that hour and category (1 with a NULL category when the hour has none).
-
-    The weather side has at most 24 rows per category, so the join is a
-    broadcast; no trip row is shuffled and nothing is repeated yet.
-    """
-    trips = spread_to_cores(facts.select(*ENRICHED_TRIP_COLUMNS))
-    joined = keyed_join(trips, hour_category_weights(weather), "pickup_hour", "heure", "left")
-    return joined.select(*ENRICHED_TRIP_COLUMNS, "category_meteo",
-                         F.coalesce(F.col("w"), F.lit(1)).cast("long").alias("w"))
-
-
-def expand_weighted(weighted: DataFrame, weight: str = "w") -> DataFrame:
-    """Repeat each row ``weight`` times and drop the weight column."""
-    cols = [c for c in weighted.columns if c != weight]
-    spread = spread_to_cores(weighted)
-    repeat = F.explode(F.array_repeat(F.lit(0), F.col(weight).cast("int")))
-    return spread.select(*cols, repeat.alias("_r")).drop("_r")
+def _same_hour(facts: DataFrame, weather: DataFrame, columns: tuple[str, ...], how: str) -> DataFrame:
+    obs = weather.select(F.col("heure").alias("_heure"), *columns)
+    trips = enriched_trip_columns(facts)
+    return trips.join(obs, trips["pickup_hour"] == obs["_heure"], how).drop("_heure")
 
 
 def trip_enriched(facts: DataFrame, weather: DataFrame) -> DataFrame:
@@ -109,20 +46,13 @@ def trip_enriched(facts: DataFrame, weather: DataFrame) -> DataFrame:
     A row with no observation of its hour appears once with NULL
     ``category_meteo``.  Rows out = sum over fact rows of max(1, matches).
     """
-    return expand_weighted(trip_enriched_weighted(facts, weather))
+    return _same_hour(facts, weather, ("category_meteo",), "left")
 
 
 def trips_with_weather(facts: DataFrame, weather: DataFrame) -> DataFrame:
     """Each fact row paired with every observation of its hour of day; trips
     without one are dropped.  Carries ``category_meteo`` and ``meteo_timestamp``."""
-    obs = (weather.where(F.col("heure").isNotNull())
-           .groupBy("heure", "category_meteo", "meteo_timestamp")
-           .agg(F.count(F.lit(1)).alias("w")))
-    trips = spread_to_cores(facts.select(*ENRICHED_TRIP_COLUMNS))
-    joined = keyed_join(trips, obs, "pickup_hour", "heure", "inner")
-    repeat = F.explode(F.array_repeat(F.lit(0), F.col("w").cast("int")))
-    return joined.select(*ENRICHED_TRIP_COLUMNS, "category_meteo", "meteo_timestamp",
-                         repeat.alias("_r")).drop("_r")
+    return _same_hour(facts, weather, ("category_meteo", "meteo_timestamp"), "inner")
 
 
 def high_value_trips(enriched: DataFrame, high_value: DataFrame) -> DataFrame:
@@ -130,11 +60,8 @@ def high_value_trips(enriched: DataFrame, high_value: DataFrame) -> DataFrame:
 
     A semi join: each row kept once, unchanged; NULL never matches.
     """
-    groups = (high_value.where(F.col("passenger_count").isNotNull())
-              .select(F.col("passenger_count").alias("_hv_passengers")))
-    b = bounded_broadcast(groups)
-    g = b if b is not None else groups
-    return enriched.join(g, enriched["passenger_count"] == g["_hv_passengers"], "left_semi")
+    return enriched.join(high_value.select("passenger_count"), "passenger_count",
+                         "left_semi").select(*enriched.columns)
 
 
 # ---------------------------------------------------------------------------
@@ -163,15 +90,12 @@ def with_calendar_weather(facts: DataFrame, weather: DataFrame,
     """Fact rows with ``category_meteo`` (and ``extra``) of the latest observation
     of their own calendar hour; NULL when the hour has none (``how='left'``)
     or the trip dropped (``how='inner'``).  At most one match per trip."""
-    obs = calendar_hour_weather(weather, extra)
-    keyed = facts.withColumn("_pickup_hour_start", hour_start("tpep_pickup_datetime"))
-    out = keyed_join(keyed, obs, "_pickup_hour_start", "obs_hour", how)
-    return out.drop("_pickup_hour_start")
+    obs = stored(calendar_hour_weather(weather, extra), "hour-weather")
+    return facts.join(obs, hour_start("tpep_pickup_datetime") == obs["obs_hour"], how).drop("obs_hour")
 
 
 def trip_weather_calendar_hour(facts: DataFrame, weather: DataFrame) -> DataFrame:
     """The 12 enriched trip columns plus the calendar-hour ``category_meteo``
     and ``temperature``; exactly one row per fact row."""
-    trips = facts.select(*ENRICHED_TRIP_COLUMNS)
-    return with_calendar_weather(trips, weather).select(
+    return with_calendar_weather(enriched_trip_columns(facts), weather).select(
         *ENRICHED_TRIP_COLUMNS, "category_meteo", "temperature")

@@ -1,77 +1,29 @@
-"""Versioned tables on plain Parquet: keyed merge-by-newest and whole snapshots.
+"""Keyed tables where the newest row wins, and tables of whole snapshots.
 
-Each change writes a new version folder ``v=<n>`` next to the previous ones
-and never deletes anything; readers take the highest-numbered version whose
-write committed (it has Spark's ``_SUCCESS`` marker).  A crashed write leaves
-an uncommitted folder that readers skip, and the version number is found
-again from storage after a restart.
+:class:`KeyedTable` merges rows by key: stored and incoming rows are unioned
+and reduced to one row per key, keeping the row with the greatest ``order``
+columns.  The reduction is one aggregation (``max_by`` over a struct),
+partially aggregated per task, so repeated keys never gather in one task.
+Merging the same batch again keeps the same winners.  Rows with a time as key
+are kept by month, and a merge rewrites only the months that it touches.
 
-:class:`KeyedTable` merges rows by key: the current version and the incoming
-rows are unioned and reduced to one row per key, keeping the row with the
-greatest ``order`` columns.  The reduction is one aggregation (``max_by``
-over a struct), partially aggregated per task, so repeated keys never gather
-in one task.  Merging the same batch again keeps the same winners.
-
-:class:`SnapshotTable` stores whole results (such as the running counts of a
-complete-mode stream), one version per write.
+:class:`SnapshotTable` stores whole results, such as the running counts of a
+complete-mode stream.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabweather.session import work_dir
+from cabweather.sources.versions import VersionedTable
 from cabweather.sources.warehouse import Warehouse
 
-_VERSION = re.compile(r"^v=(\d+)$")
-
-
-def _committed_versions(spark: SparkSession, base: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        m = _VERSION.match(st.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
-
-
-class _Versioned:
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
-        self.base = base.rstrip("/")
-
-    def _path(self, v: int) -> str:
-        return f"{self.base}/v={v:08d}"
+PART = "key_part"
 
-    def version(self) -> int:
-        vs = _committed_versions(self.spark, self.base)
-        return vs[-1] if vs else 0
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self._path(self.version()))
-
-    def _write_next(self, df: DataFrame) -> None:
-        # A folder left by a crashed write has no marker and is skipped.
-        existing = _committed_versions(self.spark, self.base)
-        n = (existing[-1] if existing else 0) + 1
-        while True:
-            try:
-                df.write.mode("errorifexists").parquet(self._path(n))
-                return
-            except Exception as e:
-                if "already exists" not in str(e).lower() and "PATH_ALREADY_EXISTS" not in str(e):
-                    raise
-                n += 1
-
-
-class KeyedTable(_Versioned):
+class KeyedTable(VersionedTable):
     """Rows keyed by ``key``; the greatest ``order`` wins."""
 
     def __init__(self, warehouse: Warehouse, layer: str, name: str, key: str,
@@ -80,23 +32,28 @@ class KeyedTable(_Versioned):
         self.key = key
         self.order = order
 
+    def read(self, parts=None) -> DataFrame:
+        return super().read(parts).drop(PART)
+
     def merge(self, rows: DataFrame) -> None:
         """Merge ``rows`` (which carry the key and the order columns)."""
-        incoming = rows.where(F.col(self.key).isNotNull())
-        union = incoming if self.version() == 0 else self.read().unionByName(incoming)
+        timed = dict(rows.dtypes)[self.key].startswith("timestamp")
+        part = F.date_format(self.key, "yyyy-MM") if timed else F.lit("all")
+        work_dir(self.spark)
+        # Read once: the batch may come from a stream or an expensive plan.
+        incoming = rows.where(F.col(self.key).isNotNull()).withColumn(PART, part).checkpoint()
+        parts = [r[PART] for r in incoming.select(PART).distinct().collect()]
+        union = incoming
+        if self.exists():
+            union = super().read(parts).unionByName(incoming)
         cols = union.columns
         best = (union.groupBy(self.key)
                 .agg(F.max_by(F.struct(*cols), F.struct(*[F.col(c) for c in self.order]))
                      .alias("_row"))
                 .select(*[F.col("_row")[c].alias(c) for c in cols]))
-        self._write_next(best)
+        # A first batch without rows still gives the table its columns.
+        self.replace(best, PART, parts or ["none"])
 
 
-class SnapshotTable(_Versioned):
+class SnapshotTable(VersionedTable):
     """Whole-table snapshots; the latest committed one is the table."""
-
-    def __init__(self, spark: SparkSession, base: str):
-        super().__init__(spark, base)
-
-    def replace(self, df: DataFrame) -> None:
-        self._write_next(df)

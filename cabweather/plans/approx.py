@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabweather.functions.numeric import EXACT
-from cabweather.operators.aggregates import _weighted, tip_value_hour_sums
+from cabweather.operators.aggregates import _weighted, tip_value_sums
 from cabweather.operators.facts import fact_taxi_trips
 from cabweather.operators.joins import hour_category_weights
 from cabweather.plans.models import facts_and_weather
@@ -51,7 +51,7 @@ def approx_distinct_dropoff_zones(spark: SparkSession, data_dir: str) -> DataFra
 def approx_tip_median_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median tip percentage per weather category over the enriched rows."""
     facts, weather = facts_and_weather(spark, data_dir)
-    j = _weighted(tip_value_hour_sums(facts), hour_category_weights(weather), "left")
+    j = _weighted(tip_value_sums(facts, "pickup_hour"), hour_category_weights(weather), "left")
     per_value = (j.groupBy("category_meteo", "tip_h")
                  .agg(F.sum(F.col("n").cast(EXACT) * F.col("w")).alias("cnt")))
     w = Window.partitionBy("category_meteo")

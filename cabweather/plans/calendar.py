@@ -3,9 +3,7 @@
 The hour-of-day rule of the warehouse models repeats a trip once per stored
 observation of its hour on any date.  These jobs instead give each trip at
 most one observation: the latest of the same date and hour.  The weather is
-reduced to one row per calendar hour, size-checked and broadcast, so the
-trips are never shuffled for the join; aggregates then run with map-side
-partial aggregation.
+reduced to one row per calendar hour and stored before the trips meet it.
 """
 
 from __future__ import annotations
@@ -59,13 +57,13 @@ def hourly_demand_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("nb_trips"),
                      F.sum("passenger_count").alias("passagers")))
     obs = J.calendar_hour_weather(weather)
-    out = J.keyed_join(per_hour, obs, "hour_start", "obs_hour", "left")
+    out = per_hour.join(obs, per_hour["hour_start"] == obs["obs_hour"], "left")
     return out.select("hour_start", "nb_trips", "passagers", "category_meteo", "temperature")
 
 
 def tipping_by_weather_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tip statistics per calendar-hour weather category, each trip once."""
-    return (A.tipping_stats(_calendar_facts(spark, data_dir))
+    return (A.tipping_stats(A.tip_value_sums(_calendar_facts(spark, data_dir), "category_meteo"))
             .orderBy(F.desc("pourboire_moyen_pct"), F.asc("category_meteo")))
 
 

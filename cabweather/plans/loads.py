@@ -3,12 +3,11 @@ documents into the weather table.
 
 Reruns are safe by construction:
 
-* The raw trip table is partitioned by the file's month and each load
-  replaces exactly the partitions it writes (dynamic partition overwrite),
-  committed as one job: a rerun never doubles a month, a failed run leaves
-  the previous partitions in place.
-* The weather table records the documents each row consumed in the same
-  write as the row (:mod:`cabweather.sources.weather_store`).
+* The raw trip table is kept by the file's month and each load replaces the
+  months that it was asked for, also those without a file: a rerun never
+  doubles a month, a failed run leaves the earlier rows in place.
+* The weather table records every consumed document in the same write as
+  its row (:mod:`cabweather.sources.weather_store`).
 """
 
 from __future__ import annotations
@@ -21,12 +20,11 @@ from pyspark.sql import functions as F
 from cabweather.functions.trips import hour_start
 from cabweather.operators import quality as Q
 from cabweather.operators.facts import FACT_COLUMNS, RAW_RECORD_COLUMNS, fact_taxi_trips
-from cabweather.operators.layout import spread_to_cores
 from cabweather.operators.weather import WEATHER_COLUMNS, dim_weather, latest_per_hour
 from cabweather.session import run_dir
 from cabweather.sources import tables
 from cabweather.sources.trip_files import (
-    DEFAULT_MONTHS, check_not_corrupt, select_months,
+    DEFAULT_MONTHS, RowsPerFile, monthly_file_name, present_files, read_monthly_files, select_months,
 )
 from cabweather.sources.warehouse import Warehouse
 from cabweather.sources.weather_store import WeatherStore
@@ -42,22 +40,27 @@ def _wh(spark: SparkSession, warehouse: Warehouse | None, name: str) -> Warehous
     return warehouse or Warehouse(spark, run_dir(spark, name))
 
 
-def rows_per_file(df: DataFrame) -> DataFrame:
-    return df.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+def _log_rows(label: str, rows: RowsPerFile) -> None:
+    for name, n in rows.counts().items():
+        log.info("%s %s: %d rows", label, name, n)
 
 
-def _log_rows(label: str, df: DataFrame) -> None:
-    # One row per monthly file reaches the driver.
-    for r in rows_per_file(df).collect():
-        log.info("%s %s: %d rows", label, r.source_file, r.rows)
+def land(wh: Warehouse, rows: DataFrame, months) -> dict[str, int]:
+    """Replace ``months`` of the raw table by ``rows``; returns the rows landed per file.
+
+    A month without rows becomes empty.
+    """
+    landed = RowsPerFile(monthly_file_name(m) for m in months)
+    wh.table(*RAW_TABLE).replace(landed.watch(rows.select(*RAW_RECORD_COLUMNS, "year_month")),
+                                 "year_month", list(months))
+    _log_rows("landed", landed)
+    return landed.counts()
 
 
 def land_months(spark: SparkSession, data_dir: str, wh: Warehouse, months=DEFAULT_MONTHS) -> None:
-    """Land the requested months into the raw table, replacing their partitions."""
-    records = spread_to_cores(tables.trips(spark, data_dir))
-    rows = select_months(tables.trip_files(spark, data_dir), records, months)
-    wh.replace_partitions(rows.select(*RAW_RECORD_COLUMNS, "year_month"), *RAW_TABLE,
-                          partition_by=("year_month",))
+    """Land the requested months into the raw table, replacing them."""
+    land(wh, select_months(tables.trip_files(spark, data_dir), tables.trips(spark, data_dir), months),
+         months)
 
 
 def land_raw_trips(spark: SparkSession, data_dir: str, months=DEFAULT_MONTHS,
@@ -70,9 +73,7 @@ def land_raw_trips(spark: SparkSession, data_dir: str, months=DEFAULT_MONTHS,
     """
     wh = _wh(spark, warehouse, "land")
     land_months(spark, data_dir, wh, months)
-    raw = wh.read(*RAW_TABLE).where(F.col("year_month").isin(list(months)))
-    _log_rows("landed", raw)
-    return raw.select(*RAW_RECORD_COLUMNS, "year_month")
+    return wh.table(*RAW_TABLE).read(months)
 
 
 def append_raw_trips(spark: SparkSession, data_dir: str, months=DEFAULT_MONTHS,
@@ -81,32 +82,18 @@ def append_raw_trips(spark: SparkSession, data_dir: str, months=DEFAULT_MONTHS,
     """Append the requested months' rows unchanged on every run, without
     removing duplicates; returns the table after ``runs`` runs.
 
-    Each output file holds at most ``batch_rows`` rows.
+    Rows are written in batches of ``batch_rows``: the row groups of the files.
     """
     wh = _wh(spark, warehouse, "append")
-    for _ in range(runs):
-        rows = select_months(tables.trip_files(spark, data_dir), tables.trips(spark, data_dir),
-                             months).select(*RAW_RECORD_COLUMNS)
-        (rows.write.mode("append").option("maxRecordsPerFile", batch_rows)
-         .parquet(wh.path("source_data", "raw_taxi_trips_appended")))
-    out = wh.read("source_data", "raw_taxi_trips_appended")
-    _log_rows("appended", out)
-    return out.select(*RAW_RECORD_COLUMNS)
-
-
-def reload_month(spark: SparkSession, data_dir: str, wh: Warehouse, month: str) -> None:
-    """Replace one month's partition of the raw table.
-
-    A present file's rows replace the partition; a missing or empty file
-    leaves the month empty; a corrupt file fails and changes nothing.
-    """
-    listing = tables.trip_files(spark, data_dir)
-    check_not_corrupt(listing, [month])
-    rows = select_months(listing, tables.trips(spark, data_dir), [month]).select(*RAW_RECORD_COLUMNS)
-    # Writing the month's own partition folder (possibly with no rows)
-    # replaces exactly that partition, whatever the file's state.
-    part = f"{wh.path(*RAW_TABLE)}/year_month={month}"
-    rows.write.mode("overwrite").parquet(part)
+    files = present_files(tables.trip_files(spark, data_dir), months)
+    records = tables.trips(spark, data_dir).where(F.col("source_file").isin(files))
+    table = wh.table("source_data", "raw_taxi_trips_appended")
+    for run in range(runs):
+        appended = RowsPerFile(files)
+        table.append(appended.watch(records.select(*RAW_RECORD_COLUMNS)),
+                     {"parquet.block.row.count.limit": batch_rows})
+        _log_rows(f"run {run + 1} appended", appended)
+    return table.read()
 
 
 def reload_trip_month(spark: SparkSession, data_dir: str, month: str = "2026-02",
@@ -118,25 +105,49 @@ def reload_trip_month(spark: SparkSession, data_dir: str, month: str = "2026-02"
     wh = _wh(spark, warehouse, "reload")
     land_months(spark, data_dir, wh, months)
     land_months(spark, data_dir, wh, months)
-    reload_month(spark, data_dir, wh, month)
-    return wh.read(*RAW_TABLE).select(*RAW_RECORD_COLUMNS, "year_month")
+    land_months(spark, data_dir, wh, [month])
+    return wh.read(*RAW_TABLE)
 
 
-def daily_trip_load(spark: SparkSession, data_dir: str, months=DEFAULT_MONTHS,
-                    warehouse: Warehouse | None = None) -> DataFrame:
-    """Land the monthly files, then rebuild and overwrite the fact table.
+def write_facts(wh: Warehouse, raw: DataFrame, files) -> list[tuple[str, int, int]]:
+    """Overwrite the fact table by the facts of ``raw``.
 
-    The fact table is derived from the landed rows of the requested months
-    (partition-pruned read of the raw table).
+    Returns (file, rows read, rows written) for each of ``files``; both are
+    counted during the write, before and after the derivation.
     """
+    read, written = RowsPerFile(files), RowsPerFile(files)
+    facts = written.watch(fact_taxi_trips(read.watch(raw), keep=("source_file",)))
+    wh.write(facts.select(*FACT_COLUMNS), *FACT_TABLE)
+    kept = written.counts()
+    counts = [(f, n, kept[f]) for f, n in read.counts().items()]
+    for line in counts:
+        log.info("fact_taxi_trips %s: %d rows read, %d written", *line)
+    return counts
+
+
+def rebuild_facts(wh: Warehouse, months) -> DataFrame:
+    """Overwrite the fact table by the facts of the landed ``months`` and return it."""
+    write_facts(wh, wh.table(*RAW_TABLE).read(months), [monthly_file_name(m) for m in months])
+    return wh.read(*FACT_TABLE)
+
+
+def daily_trip_load(spark: SparkSession, data_dir: str, months=DEFAULT_MONTHS,
+                    warehouse: Warehouse | None = None) -> DataFrame:
+    """Land the monthly files, then rebuild and overwrite the fact table."""
     wh = _wh(spark, warehouse, "daily")
     land_months(spark, data_dir, wh, months)
-    raw = spread_to_cores(wh.read(*RAW_TABLE).where(F.col("year_month").isin(list(months))))
-    facts = fact_taxi_trips(raw, keep=("source_file",))
-    written = wh.write(facts.select(*FACT_COLUMNS), *FACT_TABLE)
-    _log_rows("read", raw)
-    log.info("fact_taxi_trips: %s rows written", written)
-    return wh.read(*FACT_TABLE).select(*FACT_COLUMNS)
+    return rebuild_facts(wh, months)
+
+
+def load_monthly_trip_files(spark: SparkSession, folder: str, months=DEFAULT_MONTHS,
+                            warehouse: Warehouse | None = None) -> DataFrame:
+    """Land the monthly Parquet files of ``folder``, then rebuild the fact table.
+
+    Column types may differ between the files; no value changes.
+    """
+    wh = _wh(spark, warehouse, "monthly-files")
+    land(wh, read_monthly_files(spark, folder, months), months)
+    return rebuild_facts(wh, months)
 
 
 def quarantine_invalid_trips(spark: SparkSession, data_dir: str,
@@ -147,8 +158,8 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str,
     to the quarantine table; returns the quarantine.
     """
     wh = _wh(spark, warehouse, "quarantine")
-    raw = spread_to_cores(tables.trips(spark, data_dir).select(*RAW_RECORD_COLUMNS))
-    tagged = raw.withColumn("reason", Q.quarantine_reason())
+    tagged = tables.trips(spark, data_dir).select(*RAW_RECORD_COLUMNS).withColumn(
+        "reason", Q.quarantine_reason())
     wh.write(fact_taxi_trips(tagged.where(F.col("reason").isNull())), *FACT_TABLE)
     wh.write(tagged.where(F.col("reason").isNotNull()), "processed_zone", "quarantined_trips")
     q = wh.read("processed_zone", "quarantined_trips")
@@ -175,7 +186,7 @@ def load_documents(store: WeatherStore, docs: DataFrame) -> DataFrame:
     """
     pending = store.pending(docs)
     decoded = (dim_weather(pending, keep=("file_name",))
-               .withColumn("source_docs", F.array("file_name")).checkpoint())
+               .withColumnRenamed("file_name", "source_doc").checkpoint())
     store.append(decoded)
     return decoded.select(*WEATHER_COLUMNS)
 
@@ -189,15 +200,16 @@ def ingest_weather_batch(spark: SparkSession, data_dir: str,
 
 
 def load_latest_per_hour(store: WeatherStore, docs: DataFrame) -> DataFrame:
-    """Append the last pending document of each fetch hour; every pending
-    document of the hour is recorded as consumed with it.  Returns the
-    appended rows with ``fetch_hour``."""
-    pending = store.pending(docs).select("doc_id", "file_name", "fetched_at", "content")
-    names = (pending.groupBy(hour_start("fetched_at").alias("fetch_hour"))
-             .agg(F.collect_list("file_name").alias("source_docs")))
-    latest = latest_per_hour(pending).join(names, "fetch_hour")
-    decoded = dim_weather(latest, keep=("fetch_hour", "source_docs")).checkpoint()
-    store.append(decoded)
+    """Append the last pending document of each fetch hour; the others of the
+    hour are recorded as passed over, in the same write.  Returns the appended
+    rows with ``fetch_hour``."""
+    pending = (store.pending(docs).where(F.col("fetched_at").isNotNull())
+               .select("doc_id", "file_name", "fetched_at", "content"))
+    latest = latest_per_hour(pending).withColumnRenamed("file_name", "source_doc")
+    decoded = dim_weather(latest, keep=("fetch_hour", "source_doc")).checkpoint()
+    others = pending.select(F.col("file_name").alias("source_doc")).join(
+        decoded.select("source_doc"), "source_doc", "left_anti")
+    store.append(decoded, passed_over=others)
     return decoded.select("fetch_hour", *WEATHER_COLUMNS)
 
 

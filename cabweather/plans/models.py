@@ -8,78 +8,58 @@ needs); nothing is collected to the driver.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabweather.functions.numeric import EXACT, hundredths
 from cabweather.operators import aggregates as A
 from cabweather.operators import joins as J
-from cabweather.operators.facts import FACT_COLUMNS, fact_taxi_trips, stage_trips
-from cabweather.operators.layout import spread_to_cores
+from cabweather.operators.facts import fact_taxi_trips, stage_trips
 from cabweather.operators.weather import stage_weather
+from cabweather.plans.loads import FACT_TABLE, write_facts
 from cabweather.session import run_dir, work_dir
 from cabweather.sources import tables
-from cabweather.sources.warehouse import Warehouse
-
-log = logging.getLogger(__name__)
-
+from cabweather.sources.warehouse import Warehouse, stored
 
 def facts_and_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The trip facts (derived from the raw trips) and the stored weather."""
     return fact_taxi_trips(tables.trips(spark, data_dir)), tables.weather_history(spark, data_dir)
 
 
+def _build_facts(spark: SparkSession, data_dir: str, wh: Warehouse) -> list[tuple[str, int, int]]:
+    raw = tables.trips(spark, data_dir)
+    # One name per monthly file reaches the driver.
+    files = sorted(r.source_file for r in raw.select("source_file").distinct().collect())
+    return write_facts(wh, raw, files)
+
+
 def build_fact_taxi_trips(spark: SparkSession, data_dir: str,
                           warehouse: Warehouse | None = None) -> DataFrame:
     """Derive the 26-column fact table from the raw trips and overwrite it.
 
-    Logs rows read per monthly file and rows written; returns the stored table.
+    Logs rows read and written per monthly file; returns the stored table.
     """
     wh = warehouse or Warehouse(spark, run_dir(spark, "facts"))
-    raw = spread_to_cores(tables.trips(spark, data_dir))
-    # Rows read per monthly file: one row per file reaches the driver.
-    for r in raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect():
-        log.info("read %s: %d rows", r.source_file, r.n)
-    written = wh.write(fact_taxi_trips(raw), "processed_zone", "fact_taxi_trips")
-    log.info("fact_taxi_trips: %s rows written", written)
-    return wh.read("processed_zone", "fact_taxi_trips").select(*FACT_COLUMNS)
-
+    _build_facts(spark, data_dir, wh)
+    return wh.read(*FACT_TABLE)
 
-def trip_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows read per monthly file and fact rows derived from it.
 
-    The fact derivation keeps every row, so both counts come from one
-    aggregate over the derived rows.
-    """
-    facts = fact_taxi_trips(tables.trips(spark, data_dir), keep=("source_file",))
-    return (facts.groupBy("source_file")
-            .agg(F.count(F.lit(1)).alias("rows_read"))
-            .withColumn("rows_written", F.col("rows_read")))
-
-
-def publish_trip_enriched(wh: Warehouse, facts: DataFrame, weather: DataFrame) -> DataFrame:
-    """Store the enriched trip model and publish its rows as ``trip_enriched``.
-
-    The table holds the weighted form (one row per trip and weather category
-    with the repeat count ``w``); the view repeats each row ``w`` times.  The
-    stored table stays the size of the trips times the categories of an hour,
-    where the repeated rows would be the trips times the observations of an
-    hour, which grows with every day of weather history.
-    """
-    wh.write(J.trip_enriched_weighted(facts, weather), "data_warehouse", "trip_enriched_weighted")
-    rows = J.expand_weighted(wh.read("data_warehouse", "trip_enriched_weighted"))
-    return Warehouse.publish_view(rows, "trip_enriched")
+def trip_row_counts(spark: SparkSession, data_dir: str,
+                    warehouse: Warehouse | None = None) -> DataFrame:
+    """Rows read per monthly file and rows written to the fact table, both
+    counted while the table is built."""
+    wh = warehouse or Warehouse(spark, run_dir(spark, "row-counts"))
+    return spark.createDataFrame(_build_facts(spark, data_dir, wh),
+                                 "source_file string, rows_read bigint, rows_written bigint")
 
 
 def trip_enriched(spark: SparkSession, data_dir: str,
                   warehouse: Warehouse | None = None) -> DataFrame:
     """Each trip paired with every stored observation of its hour of day;
-    stored in the warehouse and published as a view."""
-    facts, weather = facts_and_weather(spark, data_dir)
+    stored as a warehouse table."""
     wh = warehouse or Warehouse(spark, run_dir(spark, "enriched"))
-    return publish_trip_enriched(wh, facts, weather)
+    return wh.publish(J.trip_enriched(*facts_and_weather(spark, data_dir)),
+                      "data_warehouse", "trip_enriched")
 
 
 def trip_summary_per_hour(spark: SparkSession, data_dir: str,
@@ -103,10 +83,8 @@ def high_value_customers(spark: SparkSession, data_dir: str,
 
 def high_value_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched rows of the high-value passenger groups."""
-    work_dir(spark)
     facts, weather = facts_and_weather(spark, data_dir)
-    # A handful of rows; checkpointed so the size check does not rescan trips.
-    hv = A.high_value_customers(facts, weather).checkpoint()
+    hv = stored(A.high_value_customers(facts, weather), "high-value-groups")
     return J.high_value_trips(J.trip_enriched(facts, weather), hv)
 
 
@@ -140,9 +118,8 @@ def build_warehouse_models(spark: SparkSession, data_dir: str,
                            warehouse: Warehouse | None = None) -> DataFrame:
     """Build the warehouse layer and return the hourly summary.
 
-    Publishes staging views of facts and weather, stores trip_enriched (in
-    weighted form, see :func:`publish_trip_enriched`), trip_summary_per_hour
-    and high_value_customers.  The two aggregates are
+    Publishes staging views of facts and weather, stores trip_enriched,
+    trip_summary_per_hour and high_value_customers.  The two aggregates are
     computed from the facts and weather with eager aggregation rather than by
     re-reading the (much larger) enriched table.
     """
@@ -150,7 +127,7 @@ def build_warehouse_models(spark: SparkSession, data_dir: str,
     facts, weather = facts_and_weather(spark, data_dir)
     staged_trips = Warehouse.publish_view(stage_trips(facts), "source_fact_taxi_trips")
     staged_weather = Warehouse.publish_view(stage_weather(weather), "source_dim_weather")
-    publish_trip_enriched(wh, staged_trips, staged_weather)
+    wh.publish(J.trip_enriched(staged_trips, staged_weather), "data_warehouse", "trip_enriched")
     # One small pre-aggregate (24 rows per passenger count) feeds both
     # aggregate models, so the trips are scanned once more, not twice.
     work_dir(spark)
@@ -166,14 +143,13 @@ def weather_mobility_questions(spark: SparkSession, data_dir: str,
                                warehouse: Warehouse | None = None) -> DataFrame:
     """The three analysis questions in one job, each answer stored as a table.
 
-    Facts and weather are read once: the trips are reduced to one small
+    The trips are read once: they are reduced to one small
     pre-aggregate per (pick-up hour, passenger count, tip value), which is
     checkpointed; all three answers derive from it and the weather weights.
     """
     wh = warehouse or Warehouse(spark, run_dir(spark, "questions"))
     work_dir(spark)
     facts, weather = facts_and_weather(spark, data_dir)
-    w = weather.select("heure", "category_meteo").checkpoint()
     tip_h = hundredths("Pourcentage_pourboire")
     amt_h = hundredths("total_amount")
     pre = (facts.groupBy("pickup_hour", "passenger_count", tip_h.alias("tip_h"),
@@ -187,14 +163,14 @@ def weather_mobility_questions(spark: SparkSession, data_dir: str,
                .agg(F.sum("n").alias("n"), F.sum("amt_s").alias("amt_s"),
                     F.sum(F.col("tip_h").cast(EXACT) * F.col("n")).alias("tip_s"),
                     F.sum(F.when(F.col("has_tip"), F.col("n"))).alias("tip_n")))
-    hv = A.high_value_from_passenger_hours(pc_hour, w)
-    q1 = A.high_value_by_hour_from_passenger_hours(pc_hour, hv, w)
+    hv = A.high_value_from_passenger_hours(pc_hour, weather)
+    q1 = A.high_value_by_hour_from_passenger_hours(pc_hour, hv, weather)
     hour_n = pre.groupBy("pickup_hour").agg(F.sum("n").alias("n"))
-    q2 = A.trips_by_weather_from_hours(hour_n, w)
+    q2 = A.trips_by_weather_from_hours(hour_n, weather)
     tip_hours = (pre.where("has_tip").groupBy("pickup_hour", "tip_h")
                  .agg(F.sum("n").alias("n"), F.sum("amt_s").alias("amt_s"),
                       F.sum("amt_n").alias("amt_n")))
-    q3 = A.tipping_from_tip_hours(tip_hours, w)
+    q3 = A.tipping_from_tip_hours(tip_hours, weather)
     a1 = wh.publish(q1, "data_warehouse", "high_value_by_hour")
     a2 = wh.publish(q2, "data_warehouse", "trips_by_weather")
     a3 = wh.publish(q3, "data_warehouse", "tipping_by_weather")

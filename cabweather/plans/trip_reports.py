@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabweather.functions.numeric import (
-    cents_to_2dp, exact_sum, half_hundredths_to_2dp, hundredths, mean_2dp_agg, pct_2dp,
-    ratio_2dp,
+    cents_to_2dp, exact_sum, half_hundredths_to_2dp, hundredths, mean_2dp, mean_2dp_agg,
+    pct_2dp, ratio_2dp,
 )
 from cabweather.functions.trips import file_year_month, year_month
 from cabweather.operators import quality as Q
@@ -69,16 +69,19 @@ def tipping_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
                  pct_2dp(F.count_if(tip > 0), F.count(tip)).alias("taux_avec_pourboire")))
 
 
-def _median_2dp(col: str) -> F.Column:
-    return half_hundredths_to_2dp(F.percentile(hundredths(col), 0.5))
-
-
 def tip_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, mean and median tip percentage per distance band."""
-    return (_facts(spark, data_dir).groupBy("Categorie_distance")
-            .agg(F.count(F.lit(1)).alias("nb_trips"),
-                 mean_2dp_agg("Pourcentage_pourboire").alias("pourboire_moyen"),
-                 _median_2dp("Pourcentage_pourboire").alias("pourboire_median")))
+    """Trips, mean and median tip percentage per distance band.
+
+    Trips are first counted per band and tip value.
+    """
+    values = (_facts(spark, data_dir)
+              .groupBy("Categorie_distance", hundredths("Pourcentage_pourboire").alias("tip_h"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    known = F.when(F.col("tip_h").isNotNull(), F.col("n"))
+    return (values.groupBy("Categorie_distance")
+            .agg(F.sum("n").alias("nb_trips"),
+                 mean_2dp(exact_sum(F.col("tip_h") * F.col("n")), exact_sum(known)).alias("pourboire_moyen"),
+                 half_hundredths_to_2dp(F.percentile("tip_h", 0.5, F.col("n"))).alias("pourboire_median")))
 
 
 def fare_stats_by_ratecode(spark: SparkSession, data_dir: str) -> DataFrame:

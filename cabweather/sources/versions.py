@@ -1,0 +1,92 @@
+"""Parquet tables whose content is replaced as a whole, or part by part.
+
+A replacement writes its rows to a new folder and then adds one line per
+replaced part to the table's log.  The line is the commit: until it is there,
+readers see the earlier rows, and the folder of a write that failed is never
+read.  Nothing is deleted.
+
+A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+import uuid
+from collections import defaultdict
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+LOG_SCHEMA = "version long, part string, folder string, part_column string, columns string"
+WHOLE = ""
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+class VersionedTable:
+    """The table stored under ``base``."""
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self._log = os.path.join(self.base, "log")
+
+    def _newest(self) -> list:
+        """The newest log line of each part; parts are few, such as months."""
+        if not path_exists(self.spark, self._log):
+            return []
+        line = F.struct("version", "part", "folder", "part_column", "columns")
+        return (self.spark.read.schema(LOG_SCHEMA).json(self._log)
+                .groupBy("part").agg(F.max_by(line, "version").alias("l")).select("l.*").collect())
+
+    def exists(self) -> bool:
+        return bool(self._newest())
+
+    def version(self) -> int:
+        """Replacements committed so far."""
+        return max((r.version for r in self._newest()), default=0)
+
+    def replace(self, rows: DataFrame, part_column: str | None = None, parts=(WHOLE,)) -> None:
+        """Replace the table by ``rows``, or only its ``parts``: values of ``part_column``.
+
+        A part without rows becomes empty.  Every row belongs to one of the parts.
+        """
+        version = self.version() + 1
+        folder = f"{version:08d}-{uuid.uuid4().hex[:12]}"
+        writer = rows.write.partitionBy(part_column) if part_column else rows.write
+        writer.parquet(os.path.join(self.base, "rows", folder))
+        lines = [(version, p, folder, part_column, rows.schema.json()) for p in parts]
+        (self.spark.createDataFrame(lines, LOG_SCHEMA).coalesce(1)
+         .write.mode("append").json(self._log))
+
+    def append(self, rows: DataFrame, options: dict | None = None) -> None:
+        """Add ``rows`` to a table that is not kept in parts; ``options`` are the writer's."""
+        newest = self._newest()
+        if not newest:
+            self.replace(self.spark.createDataFrame([], rows.schema))
+            newest = self._newest()
+        rows.write.mode("append").options(**(options or {})).parquet(os.path.join(self.base, "rows", newest[0].folder))
+
+    def read(self, parts=None) -> DataFrame:
+        """The current rows, or those of ``parts``."""
+        by_folder = defaultdict(list)
+        newest = self._newest()
+        if not newest:
+            raise FileNotFoundError(f"no table at {self.base}")
+        for line in newest:
+            by_folder[line.folder, line.part_column, line.columns].append(line.part)
+        frames = []
+        for (folder, column, columns), held in sorted(by_folder.items()):
+            schema = StructType.fromJson(json.loads(columns))
+            rows = self.spark.read.schema(schema).parquet(os.path.join(self.base, "rows", folder))
+            if column:
+                held = held if parts is None else sorted(set(held) & set(parts))
+                rows = rows.where(F.col(column).isin(held))
+            frames.append(rows.select(*schema.names))
+        return reduce(DataFrame.unionByName, frames)

@@ -3,8 +3,10 @@
 Tables live at ``<root>/<layer>/<name>``, in the three layers the project
 uses: ``source_data`` (raw landed rows), ``processed_zone`` (fact and weather
 tables) and ``data_warehouse`` (models).  Jobs pass the root explicitly; on a
-cluster it must be shared storage.  Published tables are also registered as
-temporary views under their names, and staging models are views only.
+cluster it must be shared storage.  A replaced table keeps its earlier rows
+until the new ones are complete (:mod:`cabweather.sources.versions`).
+Published tables are also registered as temporary views under their names,
+and staging models are views only.
 """
 
 from __future__ import annotations
@@ -15,6 +17,9 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cabweather.session import run_dir
+from cabweather.sources.versions import VersionedTable
+
 log = logging.getLogger(__name__)
 
 LAYERS = ("source_data", "processed_zone", "data_warehouse")
@@ -32,41 +37,28 @@ class Warehouse:
             raise ValueError(f"unknown layer {layer!r}")
         return os.path.join(self.root, layer, name)
 
+    def table(self, layer: str, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, self.path(layer, name))
+
     def exists(self, layer: str, name: str) -> bool:
-        p = self.path(layer, name)
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return self.table(layer, name).exists()
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        return self.table(layer, name).read()
 
-    def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite",
-              partition_by: tuple[str, ...] = (), count_rows: bool = True) -> int | None:
-        """Write ``df`` as the table; returns the rows written when counted.
+    def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite") -> int:
+        """Overwrite the table by ``df``, or append to it; returns the rows written.
 
         Rows are counted with an :class:`Observation` during the write itself,
         so counting costs no second pass over the data.
         """
-        obs = Observation(f"rows_{layer}_{name}") if count_rows else None
-        out = df.observe(obs, F.count(F.lit(1)).alias("rows")) if obs else df
-        w = out.write.mode(mode)
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.path(layer, name))
-        n = obs.get["rows"] if obs else None
-        log.info("wrote %s rows to %s.%s (%s)", n, layer, name, mode)
-        return n
-
-    def replace_partitions(self, df: DataFrame, layer: str, name: str,
-                           partition_by: tuple[str, ...]) -> int:
-        """Overwrite only the partitions present in ``df``; others stay."""
         obs = Observation(f"rows_{layer}_{name}")
         out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path(layer, name)))
-        return obs.get["rows"]
+        table = self.table(layer, name)
+        table.append(out) if mode == "append" else table.replace(out)
+        n = obs.get["rows"]
+        log.info("wrote %s rows to %s.%s (%s)", n, layer, name, mode)
+        return n
 
     def publish(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Store ``df`` as a table, register a view of it and return it."""
@@ -82,6 +74,17 @@ class Warehouse:
         return df
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder and read back.
+
+    Later steps read the rows instead of computing them again, and Spark knows
+    their real size when it chooses how to join them.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def create_layers(spark: SparkSession, root: str) -> Warehouse:
     """Create the three layers as databases located under ``root`` and the
     empty weather table, each only if absent; return the warehouse."""

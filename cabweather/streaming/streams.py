@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabweather.functions.trips import hour_start, ntz_literal
-from cabweather.operators.facts import ENRICHED_TRIP_COLUMNS, fact_taxi_trips
-from cabweather.operators.joins import keyed_join, calendar_hour_weather
+from cabweather.operators.facts import enriched_trip_columns, fact_taxi_trips
+from cabweather.operators.joins import with_calendar_weather
 from cabweather.operators.upsert import KeyedTable, SnapshotTable
 from cabweather.operators.weather import dim_weather
 from cabweather.plans.loads import load_documents
@@ -148,13 +148,10 @@ def trips_with_calendar_weather(trips: DataFrame, weather: DataFrame, sink_dir:
                                 checkpoint: str) -> StreamingQuery:
     """Attach the calendar-hour observation to trip records as they arrive.
 
-    A stream-static left join: the static weather, reduced to one row per
-    calendar hour, is size-checked and broadcast, so trip records are never
-    shuffled.  The file sink commits each batch exactly once.
+    A stream-static left join: the static weather is reduced to one row per
+    calendar hour and stored first.  The file sink commits each batch exactly
+    once.
     """
-    facts = fact_taxi_trips(trips).select(*ENRICHED_TRIP_COLUMNS)
-    keyed = facts.withColumn("_hour", hour_start("tpep_pickup_datetime"))
-    obs = calendar_hour_weather(weather, extra=())
-    joined = keyed_join(keyed, obs, "_hour", "obs_hour", "left").drop("_hour")
+    joined = with_calendar_weather(enriched_trip_columns(fact_taxi_trips(trips)), weather, extra=())
     return (joined.writeStream.format("parquet").option("path", sink_dir)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

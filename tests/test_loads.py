@@ -73,12 +73,62 @@ def test_land_reload_and_corrupt(spark, tmp_path):
     second = str(tmp_path / "second")
     _tables(spark, second, _listing({"2026-01": "present", "2026-02": "missing"}),
             {"yellow_tripdata_2026-01.parquet": _trip_rows(spark, "2026-01", 3)})
-    loads.reload_month(spark, second, wh, "2026-02")
+    loads.land_months(spark, second, wh, ["2026-02"])
     after = wh.read(*loads.RAW_TABLE)
     assert {(r.year_month, r.n) for r in after.groupBy("year_month").agg(
         F.count(F.lit(1)).alias("n")).collect()} == {("2026-01", 3)}
 
 
+def test_missing_month_loses_its_rows(spark, tmp_path):
+    both, one, none = (str(tmp_path / d) for d in ("both", "one", "none"))
+    files = {f"yellow_tripdata_{m}.parquet": _trip_rows(spark, m, n) for m, n in (("2026-01", 3), ("2026-02", 2))}
+    _tables(spark, both, _listing({"2026-01": "present", "2026-02": "present"}), files)
+    _tables(spark, one, _listing({"2026-01": "present", "2026-02": "missing"}), files)
+    _tables(spark, none, _listing({"2026-01": "empty", "2026-02": "missing"}), files)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    months = ["2026-01", "2026-02"]
+    for folder, rows in ((both, 5), (one, 3), (none, 0), (both, 5)):
+        assert loads.daily_trip_load(spark, folder, months, warehouse=wh).count() == rows
+        assert wh.read(*loads.RAW_TABLE).count() == rows
+    assert loads.land_raw_trips(spark, none, ["2026-01"]).count() == 0
+
+
+def test_monthly_files_of_different_types(spark, tmp_path):
+    jan, feb, mar = (_trip_rows(spark, m, 2) for m in ("2026-01", "2026-02", "2026-03"))
+    jan = jan.withColumn("Airport_fee", F.lit(1))
+    feb = feb.withColumn("Airport_fee", F.lit(1.75)).withColumn("VendorID", F.col("VendorID").cast("double"))
+    for m, df in (("2026-01", jan), ("2026-02", feb), ("2026-03", mar)):
+        df.write.parquet(str(tmp_path / f"yellow_tripdata_{m}.parquet"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    facts = loads.load_monthly_trip_files(spark, str(tmp_path), warehouse=wh)
+    assert sorted(r.Airport_fee for r in facts.collect()) == [0.0, 0.0, 1.0, 1.0, 1.75, 1.75]
+    assert dict(facts.dtypes)["VendorID"] == "int"
+    # A fraction does not fit a whole number: the load fails and both tables keep their rows.
+    jan.withColumn("VendorID", F.lit(1.5)).write.mode("overwrite").parquet(
+        str(tmp_path / "yellow_tripdata_2026-01.parquet"))
+    with pytest.raises(Exception, match="VendorID is no int"):
+        loads.load_monthly_trip_files(spark, str(tmp_path), warehouse=wh)
+    assert wh.read(*loads.RAW_TABLE).count() == wh.read(*loads.FACT_TABLE).count() == 6
+
+
+def test_failed_overwrite_keeps_the_old_rows(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.write(spark.range(10), *loads.FACT_TABLE)
+    bad = spark.range(0, 100, 1, 8).select(
+        F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error(F.lit("stop")).cast("long")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        wh.write(bad, *loads.FACT_TABLE)
+    assert wh.read(*loads.FACT_TABLE).count() == 10
+
+
+def test_lost_rows_show_in_the_counts(spark, small_dir, monkeypatch):
+    from cabweather.plans import models
+    whole = loads.fact_taxi_trips
+    monkeypatch.setattr(loads, "fact_taxi_trips",
+                        lambda raw, keep=(): whole(raw, keep).where("coalesce(passenger_count, 0) <> 1"))
+    assert all(0 < r.rows_written < r.rows_read for r in models.trip_row_counts(spark, small_dir).collect())
+
+
 DOC = ('{"weather": [{"main": "Clear"}], "main": {"temp": %s, "humidity": 50}, '
        '"wind": {"speed": 1.0}, "dt": %d}')
 
@@ -159,7 +209,7 @@ def test_quarantine_split_is_complete(spark, medium_dir, tmp_path):
 
 
 def test_daily_load_rerun_gives_the_same_tables(spark, medium_dir, tmp_path):
-    from cabweather.compare import rows_of
+    from compare import rows_of
     wh = Warehouse(spark, str(tmp_path / "wh"))
     first = rows_of(loads.daily_trip_load(spark, medium_dir, warehouse=wh).toPandas())
     raw_first = wh.read(*loads.RAW_TABLE).count()

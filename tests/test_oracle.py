@@ -7,7 +7,8 @@ integers), independently of the Spark plans.
 
 import pytest
 
-from cabweather.compare import diff
+from compare import diff
+from cabweather.operators import aggregates as A
 from cabweather.plans import calendar, loads, models, trip_reports, weather_reports
 from cabweather.plans import models_sql as MS
 from cabweather.plans import reports_sql as RS
@@ -89,3 +90,18 @@ def test_job_matches_statement_on_odd_rows(spark, data_root, job, sql):
     import os
     d = os.path.join(data_root, "odd")
     assert diff(job(spark, d), sql, d) is None
+
+
+@pytest.mark.parametrize("job,count,label", [
+    (models.high_value_by_hour, "nombre_clients_haute_valeur", "heure"),
+    (models.trips_by_weather, "nb_trips", "category_meteo"),
+    (models.tipping_by_weather, "pourboire_moyen_pct", "category_meteo")])
+def test_rows_come_in_order(spark, medium_dir, job, count, label):
+    rows = [(-r[count], r[label] is not None, r[label]) for r in job(spark, medium_dir).collect()]
+    assert len(rows) > 1 and rows == sorted(rows)
+
+
+def test_ties_come_in_order_of_their_label(spark):
+    facts = spark.sql("select 8 as pickup_hour union all select 9")
+    weather = spark.sql("select 8 as heure, 'b' as category_meteo union all select 9, 'a' union all select 9, 'c'")
+    assert [r.category_meteo for r in A.trips_by_weather(facts, weather).collect()] == ["a", "b", "c"]

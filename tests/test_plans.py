@@ -42,28 +42,25 @@ def test_calendar_join_broadcasts_weather(spark, small_dir):
     assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
 
 
-def test_salted_join_matches_broadcast(spark, small_dir):
-    facts = fact_taxi_trips(tables.trips(spark, small_dir)).select("pickup_hour", "tpep_pickup_datetime")
-    obs = J.calendar_hour_weather(tables.weather_history(spark, small_dir))
-    keyed = facts.withColumn("h", J.hour_start("tpep_pickup_datetime"))
-    key = ["tpep_pickup_datetime", "category_meteo", "temperature"]
-    a = J.keyed_join(keyed, obs, "h", "obs_hour", "left").select(*key).collect()
-    # Keep Spark from broadcasting the small side on its own size statistics,
-    # so the salted shuffle join is what runs.
-    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
-    old = {k: spark.conf.get(k, None) for k in conf}
-    for k, v in conf.items():
-        spark.conf.set(k, v)
+def test_large_weather_is_shuffled_with_the_same_rows(spark, small_dir):
+    trips, weather = tables.trips(spark, small_dir), tables.weather_history(spark, small_dir)
+    conf = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+    def rows():
+        return J.trip_weather_calendar_hour(fact_taxi_trips(trips), weather)
+    small = sorted(map(tuple, rows().collect()), key=repr)
+    for k in conf:
+        spark.conf.set(k, "-1")
     try:
-        b = J.keyed_join(keyed, obs, "h", "obs_hour", "left", max_broadcast_rows=0, salts=7)
-        assert "SortMergeJoin" in plan(b) or "ShuffledHashJoin" in plan(b)
-        b_rows = b.select(*key).collect()
+        df = rows()
+        assert "BroadcastHashJoin" not in plan(df)
+        large = sorted(map(tuple, df.collect()), key=repr)
     finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-    assert len(b_rows) == len(a) == facts.count()
-    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b_rows), key=repr)
+        for k in conf:
+            spark.conf.unset(k)
+    assert small == large and len(small) == trips.count()
+
+
+def test_medians_come_from_counts_per_value(spark, small_dir):
+    for job in (trip_reports.tip_by_distance_band, calendar.tipping_by_weather_calendar):
+        assert "percentile(tip_h" in plan(job(spark, small_dir))

@@ -120,8 +120,20 @@ def test_uncommitted_version_is_ignored(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     t = KeyedTable(wh, "processed_zone", "kt", key="k", order=("t",))
     t.merge(spark.createDataFrame([(1, "a", 1)], "k int, v string, t int"))
-    # A folder left by a write that never committed (no _SUCCESS marker).
-    (tmp_path / "wh" / "processed_zone" / "kt" / "v=00000007").mkdir()
+    # A folder left by a write that never committed (no line in the log).
+    (tmp_path / "wh" / "processed_zone" / "kt" / "rows" / "00000007-crashed").mkdir()
     assert t.version() == 1
     t.merge(spark.createDataFrame([(1, "b", 2)], "k int, v string, t int"))
     assert t.version() == 2 and [tuple(r) for r in t.read().collect()] == [(1, "b", 2)]
+
+
+def test_merge_rewrites_only_touched_months(spark, tmp_path):
+    t = KeyedTable(Warehouse(spark, str(tmp_path / "wh")), "processed_zone", "kt", key="k", order=("t",))
+    schema = "k timestamp_ntz, t int"
+    jan, feb = dt.datetime(2026, 1, 5), dt.datetime(2026, 2, 5)
+    t.merge(spark.createDataFrame([(jan, 1), (feb, 1)], schema))
+    t.merge(spark.createDataFrame([(feb, 2)], schema))
+    assert sorted(tuple(r) for r in t.read().collect()) == [(jan, 1), (feb, 2)]
+    folders = sorted((tmp_path / "wh" / "processed_zone" / "kt" / "rows").iterdir())
+    assert [sorted(p.name for p in f.glob("key_part=*")) for f in folders] == \
+        [["key_part=2026-01", "key_part=2026-02"], ["key_part=2026-02"]]
