@@ -23,6 +23,7 @@ from cabweather.operators.facts import FACT_COLUMNS, RAW_RECORD_COLUMNS, fact_ta
 from cabweather.operators.weather import WEATHER_COLUMNS, dim_weather, latest_per_hour
 from cabweather.session import run_dir
 from cabweather.sources import tables
+from cabweather.sources.documents import read_weather_documents
 from cabweather.sources.trip_files import (
     DEFAULT_MONTHS, RowsPerFile, monthly_file_name, present_files, read_monthly_files, select_months,
 )
@@ -181,14 +182,14 @@ def _store(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, name
 def load_documents(store: WeatherStore, docs: DataFrame) -> DataFrame:
     """Decode, check and append every pending document, one row each.
 
-    Returns the appended rows.  They are checkpointed before the append
-    because, once appended, the same documents are no longer pending.
+    Returns the appended rows with ``source_doc``.  They are checkpointed
+    before the append because, once appended, the same documents are no
+    longer pending.
     """
-    pending = store.pending(docs)
-    decoded = (dim_weather(pending, keep=("file_name",))
+    decoded = (dim_weather(store.pending(docs), keep=("file_name",))
                .withColumnRenamed("file_name", "source_doc").checkpoint())
     store.append(decoded)
-    return decoded.select(*WEATHER_COLUMNS)
+    return decoded.select("source_doc", *WEATHER_COLUMNS)
 
 
 def ingest_weather_batch(spark: SparkSession, data_dir: str,
@@ -196,7 +197,18 @@ def ingest_weather_batch(spark: SparkSession, data_dir: str,
     """Decode every pending document, check it and append it; returns the
     appended rows."""
     store = _store(spark, data_dir, warehouse, "weather-batch")
-    return load_documents(store, tables.weather_docs(spark, data_dir))
+    return load_documents(store, tables.weather_docs(spark, data_dir)).select(*WEATHER_COLUMNS)
+
+
+def load_weather_folder(spark: SparkSession, folder: str, store: WeatherStore) -> DataFrame:
+    """Load the JSON files of ``folder`` that ``store`` does not hold yet.
+
+    Returns one row per loaded file, whatever its content.  A file counts as
+    loaded by its row in the store; a file that lands during the run waits for
+    the next one.
+    """
+    return (load_documents(store, read_weather_documents(spark, folder))
+            .withColumnRenamed("source_doc", "file_name"))
 
 
 def load_latest_per_hour(store: WeatherStore, docs: DataFrame) -> DataFrame:

@@ -31,6 +31,8 @@ DECODE_WEATHER_DOCS_SQL = f"SELECT doc_id, {DECODED_COLUMNS} FROM weather_docs"
 
 INGEST_WEATHER_BATCH_SQL = f"SELECT {DECODED_COLUMNS} FROM weather_docs"
 
+LOAD_WEATHER_FOLDER_SQL = f"SELECT doc_id || '.json' AS file_name, {DECODED_COLUMNS} FROM weather_docs"
+
 CONSUME_WEATHER_FILES_ONCE_SQL = f"""SELECT {WEATHER_COLUMNS} FROM weather_history
 UNION ALL SELECT {DECODED_COLUMNS} FROM weather_docs"""
 

@@ -32,31 +32,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabweather.functions.trips import hour_start, ntz_literal
+from cabweather.functions.trips import event_instant, hour_start, instant_to_ntz, ntz_literal
 from cabweather.operators.facts import enriched_trip_columns, fact_taxi_trips
 from cabweather.operators.joins import with_calendar_weather
 from cabweather.operators.upsert import KeyedTable, SnapshotTable
 from cabweather.operators.weather import dim_weather
 from cabweather.plans.loads import load_documents
+from cabweather.sources.warehouse import Warehouse
 from cabweather.sources.weather_store import WeatherStore
 
 LANDED_DOC_SCHEMA = "doc_id bigint, file_name string, fetched_at timestamp_ntz, content string"
 
-_EPOCH = datetime.datetime(1970, 1, 1)
-
-
-def event_instant(ts_ntz) -> F.Column:
-    """A zoneless timestamp as the instant of the same UTC wall-clock time."""
-    c = F.col(ts_ntz) if isinstance(ts_ntz, str) else ts_ntz
-    return F.timestamp_seconds(F.unix_timestamp(c))
-
-
-def instant_to_ntz(ts) -> F.Column:
-    """Inverse of :func:`event_instant`."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_add("SECOND", F.unix_timestamp(c), ntz_literal(_EPOCH))
-
-
 def landed_docs(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Stream of landed documents from Parquet batches in ``landing_dir``."""
     return (spark.readStream.schema(LANDED_DOC_SCHEMA)
@@ -127,8 +113,8 @@ def hourly_trip_counts(trips: DataFrame, table: KeyedTable, checkpoint: str,
     """Tumbling one-hour pick-up counts over a trip stream.
 
     Every row in ``[start, end)`` counts, however late it arrives: there is no
-    watermark, and the hours of the period bound the state.  Windows are
-    upserted by start as counts change.
+    watermark, and the hours of the period bound the state.  ``table`` holds the
+    running counts; :func:`publish_trip_counts` publishes the final ones.
     """
     lo, hi = ntz_literal(start), ntz_literal(end)
     t = F.col("tpep_pickup_datetime")
@@ -144,6 +130,14 @@ def hourly_trip_counts(trips: DataFrame, table: KeyedTable, checkpoint: str,
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def publish_trip_counts(running: KeyedTable, warehouse: Warehouse) -> DataFrame:
+    """Store the running counts of :func:`hourly_trip_counts` as the table
+    ``trip_counts_hourly``, once the last file of the period is in: each window
+    appears there once, with its final count."""
+    return warehouse.publish(running.read().select("window_start", "nb_trips"),
+                             "data_warehouse", "trip_counts_hourly")
+
+
 def trips_with_calendar_weather(trips: DataFrame, weather: DataFrame, sink_dir: str,
                                 checkpoint: str) -> StreamingQuery:
     """Attach the calendar-hour observation to trip records as they arrive.

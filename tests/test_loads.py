@@ -185,6 +185,21 @@ def test_read_whole_documents_and_json_lines(spark, tmp_path):
     assert lines.select("doc_id").distinct().count() == 2
 
 
+def test_folder_of_documents_loads_once(spark, tmp_path):
+    folder = tmp_path / "landed"
+    folder.mkdir()
+    store = WeatherStore(Warehouse(spark, str(tmp_path / "wh")))
+    assert loads.load_weather_folder(spark, str(folder), store).count() == 0
+    # Made-up documents, the second one cut short.
+    (folder / "1.json").write_text(DOC % (3, 1767225600))
+    (folder / "2.json").write_text((DOC % (4, 1767225600))[:30])
+    rows = loads.load_weather_folder(spark, str(folder), store).collect()
+    assert sorted((r.file_name, r.temperature) for r in rows) == [("1.json", 3.0), ("2.json", None)]
+    (folder / "3.json").write_text(DOC % (5, 1767229200))
+    assert [r.file_name for r in loads.load_weather_folder(spark, str(folder), store).collect()] == ["3.json"]
+    assert store.rows().count() == 3
+
+
 def test_create_layers(spark, tmp_path):
     from cabweather.sources.warehouse import LAYERS, create_layers
     wh = create_layers(spark, str(tmp_path / "wh"))
