@@ -20,7 +20,10 @@ they work on any storage that Spark writes to.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cached_property
 
@@ -37,7 +40,11 @@ from cabweather.session import run_dir
 VOCABULARY = "word_bpe_49k.json"
 END = 1
 BLOCK_IDS = 1 << 18
-REMEMBERED = 600_000
+REMEMBERED = 500_000
+#: Latin letters, digits and signs: all composed, and lower-cased one by one.
+COMMON = re.compile("[\n!-~\u00a1-\u00ff]+").fullmatch
+#: The letters and numbers among them, in lower case.
+LETTERS, NUMBERS = "a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u00ff", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
 BLOCKS = "part int, block int, before long, docs array<long>, ends array<long>, bits int, packed binary"
 
 
@@ -60,7 +67,11 @@ def unpack(packed: bytes, bits: int, start: int, end: int) -> np.ndarray:
 
 
 class WordTokenizer:
-    """A tokenizer whose tokens never cross a space, so each stretch between spaces is encoded once."""
+    """A tokenizer with lower-case words, which it splits off by a pattern before it looks for tokens.
+
+    No token crosses a space, so each stretch between spaces is encoded once.  Stretches of common
+    characters are split by the vocabulary's own pattern first, as they share most of their words.
+    """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -71,26 +82,60 @@ class WordTokenizer:
         return {"definition": self.definition, "bits": self.bits}
 
     @cached_property
-    def tokenizer(self) -> Tokenizer:
+    def whole(self) -> Tokenizer:
         made = Tokenizer.from_str(self.definition)
         made.encode_special_tokens = True
         return made
 
+    @cached_property
+    def by_word(self) -> tuple[Callable[[str], list[str]], Tokenizer]:
+        """What splits lower-case text into words, and a tokenizer for one such word."""
+        definition = json.loads(self.definition)
+        split, in_bytes = definition["pre_tokenizer"]["pretokenizers"]
+        one_word = definition | {"normalizer": None, "pre_tokenizer": in_bytes, "added_tokens": []}
+        pattern = split["pattern"]["Regex"].replace(r"\p{L}", LETTERS).replace(r"\p{N}", NUMBERS)
+        return re.compile(pattern).findall, Tokenizer.from_str(json.dumps(one_word))
+
     @cached_property
     def known(self) -> dict[str, bytes]:
         return {}
 
+    @cached_property
+    def older(self) -> dict[str, bytes]:
+        return {}
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers."""
+        if len(self.known) > REMEMBERED:
+            self.older, self.known = self.known, {}
         stretches = text.split(" ")
-        if new := set(stretches).difference(self.known):
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                new = set(stretches)
-            new = list(new)
-            for stretch, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[stretch] = np.array(coded.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, stretches))
+        ids = [*map(self.known.get, stretches)]
+        if None in ids:
+            self._learn({s for s, found in zip(stretches, ids) if found is None})
+            ids = map(self.known.__getitem__, stretches)
+        return b"".join(ids)
+
+    def _learn(self, stretches: set[str]) -> None:
+        known, older, (split, one_word) = self.known, self.older, self.by_word
+        parts, words, odd = {}, set(), []
+        for s in stretches:
+            if s in older:
+                known[s] = older[s]
+            elif not COMMON(s):
+                odd.append(s)
+            elif s.isalpha() and s.islower():
+                words.add(s)
+            else:
+                parts[s] = found = split(s.lower())
+                words.update(found)
+        self._encode(self.whole, odd)
+        self._encode(one_word, [w for w in words if w not in known])
+        for s, found in parts.items():
+            known[s] = b"".join([known[w] for w in found])
+
+    def _encode(self, tokenizer: Tokenizer, texts: list[str]) -> None:
+        for text, coded in zip(texts, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            self.known[text] = array("I", coded.ids).tobytes()
 
 
 def _write(shared) -> Callable:

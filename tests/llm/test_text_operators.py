@@ -110,6 +110,15 @@ def test_token_files_round_trip(spark, docs, empty, tmp_path):
     assert token_files.read_tokens(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_words_encoded_once_match_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY)
+    tokenizer, draw = token_files.WordTokenizer(path), random.Random(3)
+    signs = [*map(chr, range(256)), *("''sdtmrevl'SDTM \n.," * 9), *"\u0301\u0307\u0331\u0130\u03a3\u03c2\u4e2d\u2019\u2003"]
+    texts = ["".join(draw.choices(signs, k=25)) for _ in range(3000)] + ["", "\n", "it's DON'T", "<|endoftext|>"]
+    for text, coded in zip(texts, tokenizer.whole.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == coded.ids
+
+
 @pytest.mark.parametrize("bits", [1, 5, 13, 16, 17])
 def test_packed_ids_are_read_from_the_middle(bits):
     ids = np.random.default_rng(0).integers(0, 2**bits, 1000)
