@@ -40,7 +40,8 @@ from cabweather.session import run_dir
 VOCABULARY = "word_bpe_49k.json"
 END = 1
 BLOCK_IDS = 1 << 18
-REMEMBERED = 500_000
+#: Words and stretches in each of the two tables of known ids; the older one goes when the newer is full.
+REMEMBERED = 300_000
 #: Latin letters, digits and signs: all composed, and lower-cased one by one.
 COMMON = re.compile("[\n!-~\u00a1-\u00ff]+").fullmatch
 #: The letters and numbers among them, in lower case.
