@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabweather.llm.components import components
@@ -75,7 +75,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 band = mix(band * U(31) + first[:, register::ROWS])
             some = words.counts > 0
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id").slice(row, n),
+                "row": batch.column("row").slice(row, n), "doc_id": batch.column("doc_id").slice(row, n),
                 "key_a": words.runs(words.first[:-1], words.counts, 1).view(np.int64),
                 "key_b": words.runs(words.first[:-1], words.counts, 2).view(np.int64),
                 "bands": pa.ListArray.from_arrays(
@@ -92,7 +92,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             text, shingle, _ = weighted_shingles(words)
             ends = np.searchsorted(text, np.arange(n + 1))
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id").slice(row, n),
+                "row": batch.column("row").slice(row, n),
                 "shingles": pa.array([(shingle[a:b] >> U(32)).astype(np.uint32).tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
             })
 
@@ -124,59 +124,81 @@ def link(ids: np.ndarray, side: np.ndarray, sets: list[np.ndarray], similarity:
 
 def _compare(table: pa.Table) -> pa.Table:
     table = table.combine_chunks()
-    ids = table["doc_id"].to_numpy()
+    ids = table["row"].to_numpy()
     sets = [np.frombuffer(b.as_buffer(), np.uint32) for b in table["shingles"]]
     found = link(ids, table["side"].to_numpy(), sets, SIMILARITY)
     linked = found != ids
     return pa.table({"a": ids[linked], "b": found[linked]})
 
 
-def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``class_id`` (the smallest id of the class), one row per input row.
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number for each row as ``_row``, since an id may be missing or occur twice."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "near-rows")
 
-    Texts with the same words in the same order are copies.  Texts of fewer than five words
-    are one shingle.  A text without words (NULL, empty, blank) is a class of its own.
-    Rows that share an id are judged as one document.  Other columns are ignored.
-    """
-    texts = id_and_text(docs, id_col, text_col)
-    sketch = stored(texts.mapInArrow(_sketch, "doc_id long, key_a long, key_b long, bands array<long>"),
-                    "near-sketch")
-    worded = sketch.where(F.size("bands") > 0)
-    copies = worded.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("first_id"))
-    entries = (worded.join(copies, ["key_a", "key_b"]).where("doc_id = first_id")
-               .select("doc_id", F.explode("bands").alias("bucket")).distinct())
-    member = F.xxhash64("doc_id")
+
+def first_row(row: str) -> Column:
+    """The row with the smallest id; any row if no id is known."""
+    return F.coalesce(F.min_by(row, "doc_id"), F.min(row))
+
+
+def judged(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``row``, ``doc_id``, ``class_id``, ``keep`` for each row of ``numbered``."""
+    texts = id_and_text(rows, id_col, text_col, F.col("_row").alias("row"))
+    worded = F.size("bands") > 0
+    sketch = stored(texts.mapInArrow(_sketch, "row long, doc_id long, key_a long, key_b long, bands array<long>")
+                    .withColumns({"key_a": F.when(worded, F.col("key_a")).otherwise(F.coalesce("doc_id", "row")),
+                                  "key_b": F.when(worded, F.col("key_b"))
+                                  .otherwise(F.col("doc_id").isNull().cast("long"))}), "near-sketch")
+    copies = stored(sketch.groupBy("key_a", "key_b")
+                    .agg(F.min("doc_id").alias("doc_id"), first_row("row").alias("node")), "near-copies")
+    entries = (sketch.where(worded).join(copies.select(F.col("node").alias("row")), "row", "left_semi")
+               .select("row", F.explode("bands").alias("bucket")))
+    member = F.xxhash64("row")
     buckets = (entries.groupBy("bucket")
                .agg(F.count("*").alias("n"), F.bit_xor(member).alias("x"),
                     F.sum(F.shiftright(member, 20)).alias("s"))
                .where("n > 1").groupBy("n", "x", "s").agg(F.min("bucket").alias("bucket")))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     members = stored(entries.join(buckets.select("bucket", blocks.alias("blocks")), "bucket")
-                     .select("bucket", "doc_id", "blocks",
-                             F.pmod(F.xxhash64("doc_id", F.lit(1)), "blocks").cast("int").alias("side")),
+                     .select("bucket", "row", "blocks",
+                             F.pmod(F.xxhash64("row", F.lit(1)), "blocks").cast("int").alias("side")),
                      "near-buckets")
-    candidates = stored(members.select("doc_id").distinct(), "near-candidates")
-    sets = (texts.join(small_enough(candidates), "doc_id", "left_semi")
-            .mapInArrow(_shingle_sets, "doc_id long, shingles binary"))
+    candidates = stored(members.select("row").distinct(), "near-candidates")
+    sets = (texts.join(small_enough(candidates), "row", "left_semi")
+            .mapInArrow(_shingle_sets, "row long, shingles binary"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     links = (members.select("*", other)
-             .select("bucket", "doc_id", "side", F.least("side", "other").alias("i"),
+             .select("bucket", "row", "side", F.least("side", "other").alias("i"),
                      F.greatest("side", "other").alias("j"))
-             .join(sets, "doc_id").groupBy("bucket", "i", "j").applyInArrow(_compare, "a long, b long"))
-    classes = components(links)
-    return (sketch.join(copies, ["key_a", "key_b"], "left")
-            .withColumn("node", F.when(F.size("bands") > 0, F.col("first_id")).otherwise(F.col("doc_id")))
-            .join(classes, "node", "left")
-            .select("doc_id", F.coalesce("component", "node").alias("class_id")))
+             .join(sets, "row").groupBy("bucket", "i", "j").applyInArrow(_compare, "a long, b long"))
+    grouped = (copies.join(components(links), "node", "left")
+               .withColumn("component", F.coalesce("component", "node")))
+    classes = stored(grouped.groupBy("component")
+                     .agg(F.min("doc_id").alias("class_id"), first_row("node").alias("first")), "near-classes")
+    named = grouped.join(classes, "component").select("key_a", "key_b", "class_id", "first")
+    return (sketch.join(named, ["key_a", "key_b"])
+            .select("row", "doc_id", "class_id", (F.col("row") == F.col("first")).alias("keep")))
+
+
+def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id``, ``class_id`` (the smallest id of the class), ``keep``: one row per input row.
+
+    ``keep`` is true for one row of each class, one with the smallest id.  Texts with the
+    same words in the same order are copies, also under one id.  Texts of fewer than five
+    words are one shingle.  A text without words (NULL, empty, blank) is only a copy of those
+    with its id.  Different texts under one id are different documents, and so are rows without
+    an id; a class in which no row has an id has no ``class_id``.  Other columns are ignored.
+    """
+    return judged(numbered(docs.select(id_col, text_col)), id_col, text_col).drop("row")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its class of near-duplicates; the first of a class is the one to keep."""
-    return (near_duplicate_classes(documents(spark, data_dir))
-            .withColumn("keep", F.col("doc_id") == F.col("class_id")))
+    """Every document with its class of near-duplicates, and whether it is the one to keep."""
+    return near_duplicate_classes(documents(spark, data_dir))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with the first document of each class only."""
-    first = near_duplicate_classes(docs).where("doc_id = class_id").select(F.col("class_id").alias("_kept"))
-    return docs.join(first.distinct(), F.col("doc_id") == F.col("_kept"), "left_semi")
+    """``docs`` with one row of each class only."""
+    rows = numbered(docs)
+    kept = judged(rows).where("keep").select(F.col("row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

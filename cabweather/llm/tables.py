@@ -11,7 +11,7 @@ import os
 import tempfile
 import zipfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import cabweather
@@ -56,8 +56,8 @@ def ship_package(spark: SparkSession) -> None:
     sc.addPyFile(path)
 
 
-def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Just the identifier and the text (NULL as empty), whatever else ``docs`` holds."""
+def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *more: Column) -> DataFrame:
+    """Just the identifier, the text (NULL as empty) and ``more``, whatever else ``docs`` holds."""
     ship_package(docs.sparkSession)
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"),
+    return docs.select(*more, F.col(id_col).cast("long").alias("doc_id"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))

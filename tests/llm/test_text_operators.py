@@ -9,8 +9,10 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cabweather.llm import (byte_bpe, fingerprints, mixing, near_duplicates, quality, repeats, search, shards,
                             token_files, url_filter)
 
@@ -60,6 +62,17 @@ def test_near_duplicates_match_brute_force(docs, empty):
     assert near_duplicates.drop_near_duplicates(docs).count() == len(set(root.values()))
 
 
+def test_a_repeated_row_keeps_its_text(spark):
+    # Made-up documents, one of them stored twice and one id given to two texts.
+    texts = [" ".join(f"{name}{i}" for i in range(80)) for name in "abc"]
+    docs = spark.createDataFrame([(1, texts[0]), (1, texts[0]), (2, texts[1]), (2, texts[2]), (3, ""), (3, "")],
+                                 "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    rows = near_duplicates.near_duplicate_classes(docs).collect()
+    assert len(rows) == 6 and sorted(r.doc_id for r in rows if r.keep) == [1, 2, 2, 3]
+    kept = corpus_pipeline.without_repeats(spark, corpus_pipeline.distinct(spark, docs, ""), "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, texts[0]), (2, texts[1]), (2, texts[2]), (3, "")]
+
+
 def test_blocks_of_a_bucket_link_like_the_whole():
     ids, sets = np.arange(4), [np.arange(a, a + 100) for a in (0, 5, 10, 500)]
     assert near_duplicates.link(ids, np.zeros(4), sets, 0.8).tolist() == [0, 0, 0, 3]
