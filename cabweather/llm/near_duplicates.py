@@ -1,10 +1,12 @@
-"""Near-duplicate documents by weighted MinHash, banding and exact verification.
+"""Near-duplicate documents by MinHash with and without weights, banding and exact verification.
 
 1. A text becomes a set of shingles, runs of five words, weighted by
    ``1 + ln(repeats)``.  Each shingle sends arrivals of a Poisson process with its weight
    as rate to random registers; a register keeps the shingle that arrives first.  A shingle
    stops once it can no longer be first anywhere.  Two texts agree in a register with
-   the probability Jaccard similarity of their weighted sets (ProbMinHash).
+   the probability Jaccard similarity of their weighted sets (ProbMinHash).  A text that
+   repeats shingles also gets registers with all weights 1, where texts agree by their plain
+   sets, however often each repeats a passage.  For other texts both are the same.
 2. Registers are grouped into bands.  Texts with an equal band share a bucket.
 3. Texts of a bucket are compared by their exact shingle sets and linked at a Jaccard
    similarity of 0.8 or more.  Linked texts form classes.
@@ -64,23 +66,33 @@ def weighted_shingles(words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text[at], shingle[at], np.diff(np.append(at, len(text)))
 
 
+def bands(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
+    """The hash of each band, by text."""
+    first = first_arrivals(text, shingle, weight, texts, BANDS * ROWS)
+    band = np.tile(np.arange(1, BANDS + 1, dtype=U), (texts, 1))
+    for register in range(ROWS):
+        band = mix(band * U(31) + first[:, register::ROWS])
+    return band
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, words in in_blocks(batch.column("text")):
             n = len(words.counts)
             text, shingle, repeats = weighted_shingles(words)
-            first = first_arrivals(text, shingle, 1 + np.log(repeats), n, BANDS * ROWS)
-            band = np.tile(np.arange(1, BANDS + 1, dtype=U), (n, 1))
-            for register in range(ROWS):
-                band = mix(band * U(31) + first[:, register::ROWS])
-            some = words.counts > 0
+            some, again = np.flatnonzero(words.counts), np.unique(text[repeats > 1])
+            mine = np.isin(text, again)
+            plain = bands(text, shingle, np.ones(len(text)), n)[some]
+            weighted = bands(np.searchsorted(again, text[mine]), shingle[mine], 1 + np.log(repeats[mine]), len(again))
+            owner = np.concatenate([some, again])
+            band = np.concatenate([plain, weighted])[np.argsort(owner, kind="stable")]
             yield pa.record_batch({
                 "row": batch.column("row").slice(row, n), "doc_id": batch.column("doc_id").slice(row, n),
                 "key_a": words.runs(words.first[:-1], words.counts, 1).view(np.int64),
                 "key_b": words.runs(words.first[:-1], words.counts, 2).view(np.int64),
                 "bands": pa.ListArray.from_arrays(
-                    np.concatenate([[0], np.cumsum(some * BANDS)]).astype(np.int32),
-                    band[some].ravel().view(np.int64)),
+                    np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n) * BANDS)]).astype(np.int32),
+                    band.ravel().view(np.int64)),
             })
 
 
@@ -152,7 +164,7 @@ def judged(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     copies = stored(sketch.groupBy("key_a", "key_b")
                     .agg(F.min("doc_id").alias("doc_id"), first_row("row").alias("node")), "near-copies")
     entries = (sketch.where(worded).join(copies.select(F.col("node").alias("row")), "row", "left_semi")
-               .select("row", F.explode("bands").alias("bucket")))
+               .select("row", F.explode(F.array_distinct("bands")).alias("bucket")))
     member = F.xxhash64("row")
     buckets = (entries.groupBy("bucket")
                .agg(F.count("*").alias("n"), F.bit_xor(member).alias("x"),

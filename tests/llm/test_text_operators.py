@@ -73,6 +73,19 @@ def test_a_repeated_row_keeps_its_text(spark):
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, texts[0]), (2, texts[1]), (2, texts[2]), (3, "")]
 
 
+def test_near_copies_that_repeat_a_passage(spark):
+    # Made-up texts in pairs; the second has five other words and a fifth of the text fifty times.
+    rows, alike = [], set()
+    for k in range(40):
+        text = [f"{k}w{i}" for i in range(400)]
+        other = [w + "x" if i in range(100, 350, 50) else w for i, w in enumerate(text)] + text[:80] * 49
+        a, b = ({tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in (text, other))
+        alike |= {k} if len(a & b) >= 0.8 * len(a | b) else set()
+        rows += [(2 * k, " ".join(text)), (2 * k + 1, " ".join(other))]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(alike) == 40 and {r.class_id // 2 for r in found if r.class_id != r.doc_id} == alike
+
+
 def test_blocks_of_a_bucket_link_like_the_whole():
     ids, sets = np.arange(4), [np.arange(a, a + 100) for a in (0, 5, 10, 500)]
     assert near_duplicates.link(ids, np.zeros(4), sets, 0.8).tolist() == [0, 0, 0, 3]
