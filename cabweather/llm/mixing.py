@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabweather.llm.tables import documents, stored
+from cabweather.llm.tables import documents, known_id, stored
 
 BINS = 4096
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -96,9 +96,9 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_by_mix(docs: DataFrame) -> DataFrame:
-    """``docs`` with each row as often as the mix takes it."""
-    copies = (mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_mixed"))
+    """``docs`` with each row as often as the mix takes it.  Rows without an id are drawn one by one."""
+    copies = (mix(docs.withColumn("doc_id", known_id())).where("copies > 0").groupBy(F.col("doc_id").alias("_mixed"))
               .agg(F.max("copies").alias("_copies")))
-    taken = docs.join(copies, F.col("doc_id") == F.col("_mixed"))
+    taken = docs.join(copies, known_id() == F.col("_mixed"))
     return (taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(*[docs[c] for c in docs.columns]))

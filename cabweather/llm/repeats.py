@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabweather.llm.tables import documents, ship_package, small_enough, stored
+from cabweather.llm.tables import documents, known_id, ship_package, small_enough, stored
 from cabweather.llm.words import Words, in_blocks
 
 WINDOW = 35
@@ -184,11 +184,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Both counts refer to the input text; columns of these names in ``docs`` are replaced.
     A text shorter than a window, empty or NULL stays as it is.  All copies of a passage go,
-    the first too.  A document may be left with an empty text.
+    the first too.  A document may be left with an empty text.  One without an id is treated alike.
     """
     ship_package(docs.sparkSession)
     docs = docs.drop("n_words", "n_removed")
-    key = [F.col(id_col).cast("long").alias("_id"), F.xxhash64(text_col).alias("_text_key")]
+    key = [known_id(id_col, text_col).alias("_id"), F.xxhash64(text_col).alias("_text_key")]
     found = repeated_stretches(docs.where(F.length(text_col) >= 2 * WINDOW - 1)
                                .select(*key, F.col(text_col).alias("words")))
     found = found.withColumnRenamed("stretches", "_stretches")

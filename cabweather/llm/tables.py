@@ -61,3 +61,8 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ship_package(docs.sparkSession)
     return docs.select(*more, F.col(id_col).cast("long").alias("doc_id"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+
+
+def known_id(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """The identifier, or a hash of the text where it is NULL, so that such rows are joined too."""
+    return F.coalesce(F.col(id_col).cast("long"), F.xxhash64(F.lit(1), text_col))

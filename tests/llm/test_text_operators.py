@@ -73,6 +73,17 @@ def test_a_repeated_row_keeps_its_text(spark):
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, texts[0]), (2, texts[1]), (2, texts[2]), (3, "")]
 
 
+def test_documents_without_an_id_stay(spark):
+    # Made-up documents; the first and the last share a passage of 80 words.
+    a, b, c = (" ".join(f"{name}{i}" for i in range(80)) for name in "abc")
+    docs = spark.createDataFrame([(None, f"{a} {b}", "s"), (None, c, "s"), (None, None, "s"), (1, f"{a} end", "s")],
+                                 "doc_id long, text string, source string")
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
+    for stage in (corpus_pipeline.distinct, corpus_pipeline.without_repeats, corpus_pipeline.mixed):
+        docs = stage(spark, docs, "")
+    assert {(r.doc_id, r.text) for r in docs.collect()} >= {(None, b), (None, c), (1, "end")}
+
+
 def test_near_copies_that_repeat_a_passage(spark):
     # Made-up texts in pairs; the second has five other words and a fifth of the text fifty times.
     rows, alike = [], set()
