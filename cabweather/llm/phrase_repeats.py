@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabweather.llm.tables import documents, known_id, ship_package, stored
+from cabweather.llm.tables import documents, known_id, ship_package, stored, temporary
 from cabweather.llm.words import buffers, mix, powers, prefix_sums
 
 LENGTH = 100
@@ -232,18 +232,17 @@ def earlier_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                        F.coalesce(text_col, F.lit("")).alias("text"))
     found = "value long, core long, _id long"
     with _shuffles_removed(spark):
-        phrases = stored(rows.select("_id", "text").mapInArrow(_phrase_rows, found)
-                         .groupBy("value", "core").agg(F.min("_id").alias("_id")), "phrases")
-        shared = phrases.groupBy("core").agg(F.count("*").alias("n")).where("n > 1")
-        firsts = stored(phrases.join(shared, "core", "left").groupBy("_id").agg(
-            F.collect_list("value").alias("phrases"),
-            F.collect_list(F.when(F.col("n").isNotNull(), F.col("value"))).alias("shared")), "first-phrases")
+        with temporary(rows.select("_id", "text").mapInArrow(_phrase_rows, found)
+                       .groupBy("value", "core").agg(F.min("_id").alias("_id")), "phrases") as phrases:
+            shared = phrases.groupBy("core").agg(F.count("*").alias("n")).where("n > 1")
+            firsts = stored(phrases.join(shared, "core", "left").groupBy("_id").agg(
+                F.collect_list("value").alias("phrases"),
+                F.collect_list(F.when(F.col("n").isNotNull(), F.col("value"))).alias("shared")), "first-phrases")
         suffix = stored(rows.select("_id", "text").join(firsts.where(F.size("shared") > 0).drop("phrases"), "_id")
                         .mapInArrow(_suffix_rows, found)
                         .groupBy("value", "core").agg(F.min("_id").alias("_id"))
                         .groupBy("_id").agg(F.collect_list("value").alias("suffixes")), "first-suffixes")
-        known = stored(firsts.join(suffix, "_id", "left"), "first-places")
-    return rows.join(known, "_id", "left").mapInArrow(
+    return rows.join(firsts, "_id", "left").join(suffix, "_id", "left").mapInArrow(
         _spans, "doc_id long, n_bytes long, spans array<struct<`from`: long, to: long>>, kept binary")
 
 
