@@ -46,12 +46,25 @@ def _c(col: Column | str) -> Column:
 
 
 def parse_document(content: Column | str) -> Column:
-    """Parse a document's text into the :data:`DOC_SCHEMA` struct.
+    """Parse a document's text into the :data:`DOC_SCHEMA` struct; NULL if it is not exactly one JSON value."""
+    listed = F.from_json(_listed(content), f"array<struct<{DOC_SCHEMA}>>")
+    return F.when(is_document(content), F.get(listed, F.lit(0)))
 
-    The text is parsed as a member of an object, which rejects anything after its end.
+
+def is_document(content: Column | str) -> Column:
+    """True if the text is exactly one JSON value.
+
+    The parser ignores what follows a complete value.  So the text is put into an array, where a
+    further value shows, and into an object, where a closing bracket is an error.
     """
-    wrapped = F.concat(F.lit('{"d":'), _c(content), F.lit("}"))
-    return F.from_json(wrapped, f"d struct<{DOC_SCHEMA}>")["d"]
+    member = F.concat(F.lit('{"d":'), _c(content), F.lit("}"))
+    one = F.size(F.from_json(_listed(content), "array<string>")) == 1
+    return (F.try_parse_json(member).isNotNull() & F.try_parse_json(_listed(content)).isNotNull()
+            & F.coalesce(one, F.lit(False)))
+
+
+def _listed(content: Column | str) -> Column:
+    return F.concat(F.lit("["), _c(content), F.lit("]"))
 
 
 def _number(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The trip fact table and its staging view.
+"""The trip fact table.
 
 ``fact_taxi_trips`` is one projection over the raw records: no row is
 filtered, so it keeps the row count, needs no shuffle and fuses with the
@@ -67,11 +67,6 @@ def fact_taxi_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(*cols, *[F.col(k) for k in keep])
 
 
-def stage_trips(facts: DataFrame) -> DataFrame:
-    """Staging view of the fact table: the 26 columns by name."""
-    return facts.select(*FACT_COLUMNS)
-
-
 def enriched_trip_columns(facts: DataFrame) -> DataFrame:
     """The 12 fact columns used by the enriched trip model."""
     return facts.select(*ENRICHED_TRIP_COLUMNS)

@@ -17,6 +17,10 @@ from cabweather.operators.facts import ENRICHED_TRIP_COLUMNS, enriched_trip_colu
 from cabweather.sources.warehouse import stored
 
 
+# Rows of the hour-of-day fan-out that one task writes.
+FAN_OUT_ROWS = 2_000_000
+
+
 # ---------------------------------------------------------------------------
 # Hour-of-day matching (the warehouse model's rule)
 # ---------------------------------------------------------------------------
@@ -36,10 +40,22 @@ def hour_weights(weather: DataFrame) -> DataFrame:
 
 def _same_hour(facts: DataFrame, weather: DataFrame, columns: tuple[str, ...], how: str) -> DataFrame:
     obs = weather.select(F.col("heure").alias("_heure"), *columns)
-    trips = enriched_trip_columns(facts)
+    trips = spread(enriched_trip_columns(facts), weather)
     return trips.join(obs, trips["pickup_hour"] == obs["_heure"], how).drop("_heure")
 
 
+def spread(trips: DataFrame, weather: DataFrame, rows_per_task: int = FAN_OUT_ROWS) -> DataFrame:
+    """``trips`` dealt to as many tasks as their pairs with ``weather`` need.
+
+    The pairs are counted first, from the trips and observations of each hour of
+    day.  So a task's output stays the same however many observations there are.
+    """
+    per_hour = trips.groupBy(F.col("pickup_hour").alias("heure")).agg(F.count("*").alias("n"))
+    pairs = (per_hour.join(hour_weights(weather), "heure", "left")
+             .agg(F.sum(F.col("n") * F.coalesce("w", F.lit(1)))).first()[0])
+    return trips.repartition(max(1, -(-(pairs or 0) // rows_per_task)))
+
+
 def trip_enriched(facts: DataFrame, weather: DataFrame) -> DataFrame:
     """Each fact row paired with every observation of the same hour of day.
 

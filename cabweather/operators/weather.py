@@ -37,11 +37,6 @@ def dim_weather(docs: DataFrame, zone: str = "UTC", keep: tuple[str, ...] = (),
                          *[fields[c].alias(c) for c in WEATHER_COLUMNS])
 
 
-def stage_weather(weather: DataFrame) -> DataFrame:
-    """Staging view of the weather table: the eight columns by name."""
-    return weather.select(*WEATHER_COLUMNS)
-
-
 def latest_per_hour(docs: DataFrame, time_col: str = "fetched_at",
                     tie_col: str = "doc_id", hour_col: str = "fetch_hour") -> DataFrame:
     """The last document of each clock hour of ``time_col``.
@@ -79,7 +74,7 @@ def document_status(docs: DataFrame) -> DataFrame:
               .when(error, "error_response")
               .when(incomplete, "incomplete"))
     return (docs.select("*", W.parse_document("content").alias(_DOC),
-                        F.expr("try_parse_json(concat('{\"d\":', content, '}')) is not null").alias("_valid"))
+                        W.is_document("content").alias("_valid"))
             .select(*docs.columns, status.alias("status"),
                     F.when(valid, cod).alias("cod"))
             )

@@ -8,6 +8,8 @@ reduced to one row per calendar hour and stored before the trips meet it.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from cabweather.functions.numeric import mean_2dp_agg, pct_2dp
 from cabweather.functions.trips import DISTANCE_BANDS, hour_start
 from cabweather.operators import aggregates as A
 from cabweather.operators import joins as J
+from cabweather.operators import effects
 from cabweather.plans.models import facts_and_weather
+from cabweather.sources import tables
 
 
 def trip_weather_calendar_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +92,15 @@ def zone_weather_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     zone_total = F.sum("nb_trips").over(Window.partitionBy("PULocationID"))
     return g.select("PULocationID", "category_meteo", "nb_trips",
                     pct_2dp(F.col("nb_trips"), zone_total).alias("pct_zone"))
+
+
+def weather_speed_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median trip speed per category, and relative to what is usual for the weekday and hour."""
+    return effects.speed_effect(tables.trips(spark, data_dir), tables.weather_history(spark, data_dir))
+
+
+def weather_demand_effect(spark: SparkSession, data_dir: str, first_day: datetime.date = datetime.date(2026, 1, 1),
+                          last_day: datetime.date = datetime.date(2026, 3, 31)) -> DataFrame:
+    """Trips per category against what is usual for the weekday and hour, over every hour of the period."""
+    return effects.demand_effect(tables.trips(spark, data_dir), tables.weather_history(spark, data_dir),
+                                 first_day, last_day)

@@ -6,8 +6,7 @@ Reruns are safe by construction:
 * The raw trip table is kept by the file's month and each load replaces the
   months that it was asked for, also those without a file: a rerun never
   doubles a month, a failed run leaves the earlier rows in place.
-* The weather table records every consumed document in the same write as
-  its row (:mod:`cabweather.sources.weather_store`).
+* The weather table records the document of every row in the same write (:mod:`cabweather.sources.weather_store`).
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from cabweather.functions.trips import hour_start
 from cabweather.operators import quality as Q
 from cabweather.operators.facts import FACT_COLUMNS, RAW_RECORD_COLUMNS, fact_taxi_trips
+from cabweather.operators.upsert import KeyedTable
 from cabweather.operators.weather import WEATHER_COLUMNS, dim_weather, latest_per_hour
 from cabweather.session import run_dir
 from cabweather.sources import tables
@@ -28,7 +28,7 @@ from cabweather.sources.trip_files import (
     DEFAULT_MONTHS, RowsPerFile, monthly_file_name, present_files, read_monthly_files, select_months,
 )
 from cabweather.sources.warehouse import Warehouse
-from cabweather.sources.weather_store import WeatherStore
+from cabweather.sources.weather_store import DOCUMENT, WeatherStore
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +52,8 @@ def land(wh: Warehouse, rows: DataFrame, months) -> dict[str, int]:
     A month without rows becomes empty.
     """
     landed = RowsPerFile(monthly_file_name(m) for m in months)
-    wh.table(*RAW_TABLE).replace(landed.watch(rows.select(*RAW_RECORD_COLUMNS, "year_month")),
-                                 "year_month", list(months))
+    wh.table(*RAW_TABLE).replace_parts(landed.watch(rows.select(*RAW_RECORD_COLUMNS, "year_month")),
+                                       "year_month", list(months))
     _log_rows("landed", landed)
     return landed.counts()
 
@@ -182,14 +182,13 @@ def _store(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, name
 def load_documents(store: WeatherStore, docs: DataFrame) -> DataFrame:
     """Decode, check and append every pending document, one row each.
 
-    Returns the appended rows with ``source_doc``.  They are checkpointed
+    Returns the appended rows with their document.  They are checkpointed
     before the append because, once appended, the same documents are no
     longer pending.
     """
-    decoded = (dim_weather(store.pending(docs), keep=("file_name",))
-               .withColumnRenamed("file_name", "source_doc").checkpoint())
+    decoded = dim_weather(store.pending(docs), keep=tuple(DOCUMENT)).checkpoint()
     store.append(decoded)
-    return decoded.select("source_doc", *WEATHER_COLUMNS)
+    return decoded
 
 
 def ingest_weather_batch(spark: SparkSession, data_dir: str,
@@ -207,21 +206,23 @@ def load_weather_folder(spark: SparkSession, folder: str, store: WeatherStore) -
     loaded by its row in the store; a file that lands during the run waits for
     the next one.
     """
-    return (load_documents(store, read_weather_documents(spark, folder))
-            .withColumnRenamed("source_doc", "file_name"))
+    return load_documents(store, read_weather_documents(spark, folder)).select("file_name", *WEATHER_COLUMNS)
 
 
 def load_latest_per_hour(store: WeatherStore, docs: DataFrame) -> DataFrame:
-    """Append the last pending document of each fetch hour; the others of the
-    hour are recorded as passed over, in the same write.  Returns the appended
-    rows with ``fetch_hour``."""
+    """Append the last pending document of each fetch hour and pass over the
+    others.  Returns the appended rows with ``fetch_hour``.
+
+    The others are listed first: after a stop between the two writes, the last
+    document is still pending and is still the last.
+    """
     pending = (store.pending(docs).where(F.col("fetched_at").isNotNull())
                .select("doc_id", "file_name", "fetched_at", "content"))
-    latest = latest_per_hour(pending).withColumnRenamed("file_name", "source_doc")
-    decoded = dim_weather(latest, keep=("fetch_hour", "source_doc")).checkpoint()
-    others = pending.select(F.col("file_name").alias("source_doc")).join(
-        decoded.select("source_doc"), "source_doc", "left_anti")
-    store.append(decoded, passed_over=others)
+    # The winners are found without their text, which only they need.
+    latest = latest_per_hour(pending.select(*DOCUMENT)).select("fetch_hour", "doc_id")
+    decoded = dim_weather(pending.join(latest, "doc_id"), keep=("fetch_hour", *DOCUMENT)).checkpoint()
+    store.pass_over(pending.select(*DOCUMENT).join(decoded.select("doc_id"), "doc_id", "left_anti"))
+    store.append(decoded)
     return decoded.select("fetch_hour", *WEATHER_COLUMNS)
 
 
@@ -237,22 +238,43 @@ def consume_weather_files_once(spark: SparkSession, data_dir: str,
     """Load the documents in the order they landed, one load per landing
     month, then rerun with nothing new; returns the stored weather table.
 
-    Each run loads the documents landed up to its cut-off that are not yet
-    recorded as consumed, so the split and the reruns never duplicate or
-    drop a document.
+    Each run loads the documents that the table doesn't hold yet, so the split
+    and the reruns never duplicate or drop a document.
     """
     store = _store(spark, data_dir, warehouse, "weather-once")
-    docs = tables.weather_docs(spark, data_dir)
-    # One cut-off per landing month; a handful of values reach the driver.
-    months = sorted(r.m for r in docs.select(F.date_format("fetched_at", "yyyy-MM").alias("m"))
-                    .distinct().collect())
-    for m in months:
-        landed = docs.where(F.date_format("fetched_at", "yyyy-MM") <= m)
-        load_documents(store, landed)
-    load_documents(store, docs)  # rerun with nothing new
+    load_as_landed(store, tables.weather_docs(spark, data_dir))
     return store.rows()
 
 
+def by_landing_month(docs: DataFrame):
+    """The documents fetched in each month, oldest first.  One name per month reaches the driver."""
+    month = F.date_format("fetched_at", "yyyy-MM")
+    for r in sorted(docs.select(month.alias("m")).distinct().collect()):
+        yield docs.where(month == r.m)
+
+
+def load_as_landed(store: WeatherStore, docs: DataFrame) -> None:
+    """Load ``docs`` month by month, then all of them again, which finds nothing new."""
+    for month in by_landing_month(docs):
+        load_documents(store, month)
+    load_documents(store, docs)
+
+
+def weather_history_load_ledger(spark: SparkSession, data_dir: str,
+                                warehouse: Warehouse | None = None) -> DataFrame:
+    """The stored weather table after several loads, each row with the document it came from.
+
+    Rows stored before the first load have no document.  Documents that have no
+    stored row, or several, are listed in the table ``weather_load_faults``.
+    """
+    store = _store(spark, data_dir, warehouse, "weather-ledger")
+    docs = tables.weather_docs(spark, data_dir)
+    load_as_landed(store, docs)
+    faults = store.wh.write(store.faults(docs), "processed_zone", "weather_load_faults")
+    log.log(logging.WARNING if faults else logging.INFO, "weather documents stored never or twice: %d", faults)
+    return store.table().select(*DOCUMENT, *WEATHER_COLUMNS)
+
+
 def weather_upsert_by_observation(spark: SparkSession, data_dir: str,
                                   warehouse: Warehouse | None = None) -> DataFrame:
     """Merge decoded documents into a table keyed by observation time.
@@ -262,19 +284,49 @@ def weather_upsert_by_observation(spark: SparkSession, data_dir: str,
     later-fetched document replaces the row of its key (ties to the greater
     ``doc_id``); documents without an observation time are not merged.
     """
-    from cabweather.operators.upsert import KeyedTable
     wh = _wh(spark, warehouse, "weather-upsert")
     table = KeyedTable(wh, "processed_zone", "weather_by_observation", key="meteo_timestamp",
                        order=("fetched_at", "doc_id"))
-    docs = tables.weather_docs(spark, data_dir)
-    decoded = dim_weather(docs, keep=("doc_id", "fetched_at")).where(
-        F.col("meteo_timestamp").isNotNull())
-    months = sorted(r.m for r in docs.select(F.date_format("fetched_at", "yyyy-MM").alias("m"))
-                    .distinct().collect())
     batch = None
-    for m in months:
-        batch = decoded.where(F.date_format("fetched_at", "yyyy-MM") == m)
-        table.merge(batch)
+    for batch in by_landing_month(tables.weather_docs(spark, data_dir)):
+        table.merge(dim_weather(batch, keep=("doc_id", "fetched_at")))
     if batch is not None:
-        table.merge(batch)
+        table.merge(dim_weather(batch, keep=("doc_id", "fetched_at")))
     return table.read().select(*WEATHER_COLUMNS)
+
+
+class CityWeather:
+    """Weather of many cities: one row for each city and clock hour, from the document fetched last.
+
+    Documents without an observation time have no hour; they are set aside in a table of their own.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        newest = ("fetched_at", "doc_id")
+        self.hours = KeyedTable(warehouse, "processed_zone", "city_weather", ("city_id", "obs_hour"), newest)
+        self.set_aside = KeyedTable(warehouse, "processed_zone", "city_weather_set_aside", ("doc_id", "fetched_at"),
+                                    newest)
+
+    def load(self, docs: DataFrame) -> None:
+        """Merge ``docs``: ``doc_id``, ``city_id``, ``fetched_at``, ``content``.
+
+        The tables are the same however documents are split into loads, in any
+        order, and loading a document again changes nothing.
+        """
+        decoded = dim_weather(docs, keep=("city_id", "doc_id", "fetched_at"))
+        self.hours.merge(decoded.withColumn("obs_hour", hour_start("meteo_timestamp")))
+        missing = dim_weather(docs, keep=("doc_id", "city_id", "fetched_at", "content")).where("meteo_timestamp is null")
+        self.set_aside.merge(missing.select("doc_id", "city_id", "fetched_at", "content"))
+
+
+def multi_city_weather_load(spark: SparkSession, data_dir: str,
+                            warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the documents of many cities month by month, the last month twice; returns the hourly table."""
+    weather = CityWeather(_wh(spark, warehouse, "city-weather"))
+    month = None
+    for month in by_landing_month(tables.city_weather_docs(spark, data_dir)):
+        weather.load(month)
+    if month is None:
+        month = tables.city_weather_docs(spark, data_dir)
+    weather.load(month)
+    return weather.hours.read().select("city_id", "obs_hour", "doc_id", *WEATHER_COLUMNS)

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from cabweather.functions.numeric import EXACT, hundredths
 from cabweather.operators import aggregates as A
 from cabweather.operators import joins as J
-from cabweather.operators.facts import fact_taxi_trips, stage_trips
-from cabweather.operators.weather import stage_weather
-from cabweather.plans.loads import FACT_TABLE, write_facts
+from cabweather.functions.trips import file_year_month
+from cabweather.operators.facts import FACT_COLUMNS, fact_taxi_trips
+from cabweather.operators.weather import WEATHER_COLUMNS
+from cabweather.plans.loads import FACT_TABLE, RAW_TABLE, land, rebuild_facts, write_facts
 from cabweather.session import run_dir, work_dir
 from cabweather.sources import tables
-from cabweather.sources.warehouse import Warehouse, stored
+from cabweather.sources.warehouse import LAYERS, Warehouse, stored
+from cabweather.sources.weather_store import WEATHER_TABLE, WeatherStore
+
 
 def facts_and_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The trip facts (derived from the raw trips) and the stored weather."""
@@ -114,29 +117,63 @@ def high_value_customers_no_fanout(spark: SparkSession, data_dir: str) -> DataFr
     return A.high_value_customers_once(fact_taxi_trips(tables.trips(spark, data_dir)))
 
 
-def build_warehouse_models(spark: SparkSession, data_dir: str,
-                           warehouse: Warehouse | None = None) -> DataFrame:
-    """Build the warehouse layer and return the hourly summary.
+def build_models(wh: Warehouse) -> None:
+    """Build the warehouse layer from the stored facts and weather.
 
-    Publishes staging views of facts and weather, stores trip_enriched,
-    trip_summary_per_hour and high_value_customers.  The two aggregates are
-    computed from the facts and weather with eager aggregation rather than by
-    re-reading the (much larger) enriched table.
+    Two staging views pass on the stored tables; trip_enriched,
+    trip_summary_per_hour and high_value_customers are tables.  The two
+    aggregates are computed from facts and weather with eager aggregation
+    rather than by re-reading the (much larger) enriched table.
     """
-    wh = warehouse or Warehouse(spark, run_dir(spark, "models"))
-    facts, weather = facts_and_weather(spark, data_dir)
-    staged_trips = Warehouse.publish_view(stage_trips(facts), "source_fact_taxi_trips")
-    staged_weather = Warehouse.publish_view(stage_weather(weather), "source_dim_weather")
-    wh.publish(J.trip_enriched(staged_trips, staged_weather), "data_warehouse", "trip_enriched")
+    trips = wh.publish_view("data_warehouse", "source_fact_taxi_trips", FACT_TABLE, FACT_COLUMNS)
+    weather = wh.publish_view("data_warehouse", "source_dim_weather", WEATHER_TABLE, WEATHER_COLUMNS)
+    wh.write(J.trip_enriched(trips, weather), "data_warehouse", "trip_enriched")
     # One small pre-aggregate (24 rows per passenger count) feeds both
     # aggregate models, so the trips are scanned once more, not twice.
-    work_dir(spark)
-    sums = A.hour_passenger_sums(staged_trips).checkpoint()
-    summary = wh.publish(A.trip_summary_from_sums(sums, staged_weather),
-                         "data_warehouse", "trip_summary_per_hour")
-    wh.publish(A.high_value_from_passenger_hours(sums, staged_weather),
-               "data_warehouse", "high_value_customers")
-    return summary
+    work_dir(wh.spark)
+    sums = A.hour_passenger_sums(trips).checkpoint()
+    wh.write(A.trip_summary_from_sums(sums, weather), "data_warehouse", "trip_summary_per_hour")
+    wh.write(A.high_value_from_passenger_hours(sums, weather), "data_warehouse", "high_value_customers")
+
+
+def build_warehouse_models(spark: SparkSession, data_dir: str,
+                           warehouse: Warehouse | None = None) -> DataFrame:
+    """Store facts and weather, build the warehouse layer from them and return the hourly summary."""
+    wh = warehouse or Warehouse(spark, run_dir(spark, "models"))
+    _build_facts(spark, data_dir, wh)
+    WeatherStore(wh).create_from(tables.weather_history(spark, data_dir))
+    build_models(wh)
+    return wh.read("data_warehouse", "trip_summary_per_hour")
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str,
+                      warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the three layers and list their eight objects with their rows.
+
+    Raw trips and facts are replaced, the weather table is created from the
+    stored observations if it is absent, and the models are built from both.
+    The list is read in a new session, by the names that later sessions use.
+    """
+    wh = warehouse or Warehouse(spark, run_dir(spark, "published"))
+    raw = tables.trips(spark, data_dir).withColumn("year_month", file_year_month("source_file"))
+    months = {r.year_month for r in raw.select("year_month").distinct().collect()}
+    if wh.exists(*RAW_TABLE):
+        months |= set(wh.table(*RAW_TABLE).parts())
+    land(wh, raw, sorted(months))
+    rebuild_facts(wh, sorted(months))
+    WeatherStore(wh).create_from(tables.weather_history(spark, data_dir))
+    build_models(wh)
+    return spark.createDataFrame(list(published(wh)), "layer string, object string, kind string, n_rows bigint")
+
+
+def published(wh: Warehouse):
+    """Layer, name, kind and rows of every table and view of the warehouse, as a new session sees them."""
+    session = wh.spark.newSession()
+    for layer in LAYERS:
+        views = {r.viewName for r in session.sql(f"SHOW VIEWS IN {wh.prefix}{layer}").collect() if not r.isTemporary}
+        names = {r.tableName for r in session.sql(f"SHOW TABLES IN {wh.prefix}{layer}").collect() if not r.isTemporary}
+        for name in sorted(names):
+            yield layer, name, "view" if name in views else "table", session.table(wh.name(layer, name)).count()
 
 
 def weather_mobility_questions(spark: SparkSession, data_dir: str,

@@ -82,3 +82,13 @@ SELECT 'trips_by_weather', category_meteo, nb_trips FROM ({TRIPS_BY_WEATHER_SQL}
 UNION ALL
 SELECT 'tipping_by_weather', category_meteo, nb_trajets FROM ({TIPPING_BY_WEATHER_SQL})"""
 
+
+PUBLISHED_OBJECTS_SQL = f"""
+SELECT 'source_data' AS layer, 'raw_taxi_trips' AS object, 'table' AS kind, COUNT(*) AS n_rows FROM yellow_trips
+UNION ALL SELECT 'processed_zone', 'fact_taxi_trips', 'table', COUNT(*) FROM yellow_trips
+UNION ALL SELECT 'processed_zone', 'dim_weather', 'table', COUNT(*) FROM weather_history
+UNION ALL SELECT 'data_warehouse', 'source_fact_taxi_trips', 'view', COUNT(*) FROM yellow_trips
+UNION ALL SELECT 'data_warehouse', 'source_dim_weather', 'view', COUNT(*) FROM weather_history
+UNION ALL SELECT 'data_warehouse', 'trip_enriched', 'table', COUNT(*) FROM {ENRICHED}
+UNION ALL SELECT 'data_warehouse', 'trip_summary_per_hour', 'table', COUNT(*) FROM ({TRIP_SUMMARY_PER_HOUR_SQL})
+UNION ALL SELECT 'data_warehouse', 'high_value_customers', 'table', COUNT(*) FROM ({HIGH_VALUE_CUSTOMERS_SQL})"""

@@ -5,6 +5,7 @@ from cabweather.plans.sqlparts import (
     CALENDAR_FACTS, CALENDAR_WEATHER, FACTS, avg2, hour_start, hund, median2, pct2, rr, sum2,
 )
 from cabweather.plans.models_sql import tipping_sql
+from cabweather.plans.weather_sql import DECODED_COLUMNS
 
 RAW_COLUMNS = """VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count,
     trip_distance, RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type,
@@ -197,3 +198,35 @@ FROM yellow_trips
 WHERE tpep_pickup_datetime >= TIMESTAMP '2026-01-01'
   AND tpep_pickup_datetime < TIMESTAMP '2026-04-01'
 GROUP BY 1"""
+
+WEATHER_SPEED_EFFECT_SQL = f"""WITH speeds AS (
+  SELECT c.category_meteo, trip_distance / (epoch(tpep_dropoff_datetime - tpep_pickup_datetime) / 3600) AS speed,
+         dayofweek(tpep_pickup_datetime) AS d, hour(tpep_pickup_datetime) AS h
+  FROM yellow_trips t LEFT JOIN {CALENDAR_WEATHER} c ON {hour_start('tpep_pickup_datetime')} = c.obs_hour
+  WHERE trip_distance > 0 AND tpep_dropoff_datetime > tpep_pickup_datetime),
+usual AS (SELECT d, h, median(speed) AS usual FROM speeds GROUP BY d, h)
+SELECT category_meteo, COUNT(*) AS nb_trajets, median(speed) AS vitesse_mediane,
+    median(speed / usual) AS vitesse_relative
+FROM speeds JOIN usual USING (d, h) GROUP BY category_meteo"""
+
+WEATHER_DEMAND_EFFECT_SQL = f"""WITH hours AS (
+  SELECT g.h, (SELECT COUNT(*) FROM yellow_trips WHERE {hour_start('tpep_pickup_datetime')} = g.h) AS trips
+  FROM generate_series(TIMESTAMP '2026-01-01', TIMESTAMP '2026-03-31 23:00', INTERVAL 1 HOUR) g(h)),
+usual AS (SELECT *, AVG(trips) OVER (PARTITION BY dayofweek(h), hour(h)) AS usual FROM hours)
+SELECT category_meteo, COUNT(*) AS nb_heures, CAST(SUM(trips) AS BIGINT) AS nb_trajets, SUM(usual) AS trajets_attendus,
+    CASE WHEN SUM(usual) <> 0 THEN SUM(trips) / SUM(usual) END AS indice_demande
+FROM usual LEFT JOIN {CALENDAR_WEATHER} c ON h = c.obs_hour GROUP BY category_meteo"""
+
+REFRESH_MOBILITY_DASHBOARD_SQL = f"""WITH weather AS (
+  SELECT meteo_timestamp, category_meteo FROM weather_history
+  UNION ALL SELECT meteo_timestamp, category_meteo FROM (SELECT {DECODED_COLUMNS} FROM weather_docs)),
+hours AS (SELECT h, category_meteo FROM (
+    SELECT {hour_start('meteo_timestamp')} AS h, category_meteo,
+           row_number() OVER (PARTITION BY {hour_start('meteo_timestamp')}
+                              ORDER BY meteo_timestamp DESC, category_meteo DESC) AS rn
+    FROM weather WHERE meteo_timestamp IS NOT NULL) WHERE rn = 1)
+SELECT CAST(tpep_pickup_datetime AS DATE) AS jour, pickup_hour, PULocationID, any_value(category_meteo) AS category_meteo,
+    COUNT(*) AS nb_trajets, CAST(SUM(passenger_count) AS BIGINT) AS passagers, {sum2('Duration_minutes')} AS duree_totale,
+    {sum2('total_amount')} AS montant_total, {sum2('tip_amount')} AS pourboire_total
+FROM {FACTS} f LEFT JOIN hours ON {hour_start('tpep_pickup_datetime')} = h
+GROUP BY 1, 2, 3"""

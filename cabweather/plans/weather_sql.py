@@ -53,6 +53,15 @@ WEATHER_UPSERT_BY_OBSERVATION_SQL = f"""SELECT {WEATHER_COLUMNS} FROM (
   FROM (SELECT doc_id, fetched_at, {DECODED_COLUMNS} FROM weather_docs)
   WHERE meteo_timestamp IS NOT NULL) WHERE rn = 1"""
 
+WEATHER_HISTORY_LOAD_LEDGER_SQL = f"""SELECT doc_id, file_name, fetched_at, {DECODED_COLUMNS} FROM weather_docs
+UNION ALL SELECT NULL, NULL, NULL, {WEATHER_COLUMNS} FROM weather_history"""
+
+MULTI_CITY_WEATHER_LOAD_SQL = f"""SELECT city_id, obs_hour, doc_id, {WEATHER_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY city_id, obs_hour ORDER BY fetched_at DESC, doc_id DESC) AS rn
+  FROM (SELECT *, date_trunc('hour', meteo_timestamp) AS obs_hour
+        FROM (SELECT city_id, doc_id, fetched_at, {DECODED_COLUMNS} FROM city_weather_docs))
+  WHERE obs_hour IS NOT NULL) WHERE rn = 1"""
+
 WEATHER_CHECK_VIOLATIONS_SQL = f"""SELECT {WEATHER_COLUMNS},
     concat_ws(',', CASE WHEN category_meteo IS NOT NULL AND category_meteo NOT IN
                              ('Clair', 'Pluvieux', 'Orageux', 'Autre') THEN 'category' END,

@@ -10,6 +10,7 @@ TRIPS = "yellow_trips"
 WEATHER_DOCS = "weather_docs"
 WEATHER_HISTORY = "weather_history"
 TRIP_FILES = "trip_files"
+CITY_WEATHER_DOCS = "city_weather_docs"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -39,3 +40,8 @@ def weather_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing of the expected monthly trip files and their state."""
     return read_table(spark, data_dir, TRIP_FILES)
+
+
+def city_weather_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed weather documents of many cities, each with its ``city_id``."""
+    return read_table(spark, data_dir, CITY_WEATHER_DOCS)

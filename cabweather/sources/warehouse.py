@@ -1,16 +1,16 @@
-"""A warehouse of Parquet tables under one root folder.
-
-Tables live at ``<root>/<layer>/<name>``, in the three layers the project
-uses: ``source_data`` (raw landed rows), ``processed_zone`` (fact and weather
-tables) and ``data_warehouse`` (models).  Jobs pass the root explicitly; on a
-cluster it must be shared storage.  A replaced table keeps its earlier rows
-until the new ones are complete (:mod:`cabweather.sources.versions`).
-Published tables are also registered as temporary views under their names,
-and staging models are views only.
+"""A warehouse of Parquet tables in Spark's catalog.
+
+It has three layers, each a database: ``source_data`` (raw landed rows),
+``processed_zone`` (fact and weather tables) and ``data_warehouse`` (models).
+Their files lie at ``<root>/<layer>/<name>``; on a cluster the root must be
+shared storage.  A replaced table keeps its earlier rows until the new ones are
+complete (:mod:`cabweather.sources.catalog`).  Views are permanent: they are
+kept in the catalog beside the tables and always show their table's present rows.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cabweather.session import run_dir
-from cabweather.sources.versions import VersionedTable
+from cabweather.sources.catalog import CatalogTable
 
 log = logging.getLogger(__name__)
 
@@ -26,19 +26,34 @@ LAYERS = ("source_data", "processed_zone", "data_warehouse")
 
 
 class Warehouse:
-    """Parquet tables by layer and name under ``root``."""
+    """Tables and views by layer and name under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Databases are called after their layer, with ``prefix`` before it.  Without a
+    prefix given, one is made from ``root``, so that warehouses in different
+    folders share a catalog without meeting.  Pass ``""`` for the plain names.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.prefix = f"wh_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}_" if prefix is None else prefix
 
-    def path(self, layer: str, name: str) -> str:
+    def path(self, layer: str, name: str = "") -> str:
         if layer not in LAYERS:
             raise ValueError(f"unknown layer {layer!r}")
         return os.path.join(self.root, layer, name)
 
-    def table(self, layer: str, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, self.path(layer, name))
+    def name(self, layer: str, name: str) -> str:
+        """The name under which any session reads a table or view."""
+        return f"{self.prefix}{layer}.{name}"
+
+    def create_layer(self, layer: str) -> None:
+        place = self.path(layer).replace("'", "\\'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION '{place}'")
+
+    def table(self, layer: str, name: str) -> CatalogTable:
+        self.create_layer(layer)
+        return CatalogTable(self.spark, self.name(layer, name), self.path(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
         return self.table(layer, name).exists()
@@ -61,17 +76,16 @@ class Warehouse:
         return n
 
     def publish(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Store ``df`` as a table, register a view of it and return it."""
+        """Store ``df`` as a table and return it."""
         self.write(df, layer, name)
-        t = self.read(layer, name)
-        t.createOrReplaceTempView(name)
-        return t
+        return self.read(layer, name)
 
-    @staticmethod
-    def publish_view(df: DataFrame, name: str) -> DataFrame:
-        """Expose a query as a named (temporary) view."""
-        df.createOrReplaceTempView(name)
-        return df
+    def publish_view(self, layer: str, name: str, of: tuple[str, str], columns) -> DataFrame:
+        """Create or replace a permanent view of ``columns`` of the table ``of`` (layer, name)."""
+        self.create_layer(layer)
+        chosen = ", ".join(f"`{c}`" for c in columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, name)} AS SELECT {chosen} FROM {self.name(*of)}")
+        return self.spark.table(self.name(layer, name))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -85,12 +99,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def create_layers(spark: SparkSession, root: str) -> Warehouse:
+def create_layers(spark: SparkSession, root: str, prefix: str = "") -> Warehouse:
     """Create the three layers as databases located under ``root`` and the
     empty weather table, each only if absent; return the warehouse."""
     from cabweather.sources.weather_store import WeatherStore, empty_weather
+    wh = Warehouse(spark, root, prefix)
     for layer in LAYERS:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{os.path.join(root, layer)}'")
-    wh = Warehouse(spark, root)
+        wh.create_layer(layer)
     WeatherStore(wh).create_from(empty_weather(spark))
     return wh

@@ -13,8 +13,8 @@ Exactly-once results:
   :class:`~cabweather.sources.weather_store.WeatherStore`, which skips
   documents already recorded as consumed, so a replayed micro-batch after a
   crash adds nothing.
-* Running aggregates are stored as new snapshots of a versioned table
-  (complete mode) or merged by key into one (update mode); replaying a batch
+* Running aggregates replace a table (complete mode) or are merged by key
+  into one (update mode); replaying a batch
   writes the same values again, and nothing is deleted.
 * The stream-static join writes to a file sink, whose commit log makes each
   micro-batch's output visible exactly once.
@@ -35,9 +35,11 @@ from pyspark.sql.streaming import StreamingQuery
 from cabweather.functions.trips import event_instant, hour_start, instant_to_ntz, ntz_literal
 from cabweather.operators.facts import enriched_trip_columns, fact_taxi_trips
 from cabweather.operators.joins import with_calendar_weather
-from cabweather.operators.upsert import KeyedTable, SnapshotTable
+from cabweather.operators.upsert import KeyedTable
 from cabweather.operators.weather import dim_weather
 from cabweather.plans.loads import load_documents
+from cabweather.sources.catalog import CatalogTable
+from cabweather.sources.documents import as_documents
 from cabweather.sources.warehouse import Warehouse
 from cabweather.sources.weather_store import WeatherStore
 
@@ -53,8 +55,7 @@ def document_files(spark: SparkSession, json_dir: str, files_per_batch: int = 10
                    clean_source: str | None = None, archive_dir: str | None = None) -> DataFrame:
     """Stream of whole JSON documents, one per file, as landed documents.
 
-    ``file_name`` is the file's name and ``fetched_at`` its modification time
-    (zoneless, UTC).  ``clean_source`` (``delete`` or ``archive``) lets Spark
+    A file that is written again is a new document.  ``clean_source`` (``delete`` or ``archive``) lets Spark
     remove or move files once their batch is committed.
     """
     r = (spark.readStream.format("text").option("wholetext", True)
@@ -63,12 +64,7 @@ def document_files(spark: SparkSession, json_dir: str, files_per_batch: int = 10
         r = r.option("cleanSource", clean_source)
         if archive_dir:
             r = r.option("sourceArchiveDir", archive_dir)
-    raw = r.load(json_dir)
-    return raw.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("doc_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        instant_to_ntz(F.col("_metadata.file_modification_time")).alias("fetched_at"),
-        F.col("value").alias("content"))
+    return as_documents(r.load(json_dir))
 
 
 def ingest_weather(docs: DataFrame, store: WeatherStore, checkpoint: str) -> StreamingQuery:
@@ -79,9 +75,9 @@ def ingest_weather(docs: DataFrame, store: WeatherStore, checkpoint: str) -> Str
             .trigger(availableNow=True).start())
 
 
-def category_counts(docs: DataFrame, table: SnapshotTable, checkpoint: str) -> StreamingQuery:
+def category_counts(docs: DataFrame, table: CatalogTable, checkpoint: str) -> StreamingQuery:
     """Running count of decoded documents per category (complete mode); each
-    micro-batch stores the current counts as a new snapshot of ``table``."""
+    micro-batch replaces ``table`` by the current counts."""
     counts = (dim_weather(docs).groupBy("category_meteo")
               .agg(F.count(F.lit(1)).alias("nb_documents")))
 

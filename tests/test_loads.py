@@ -231,3 +231,40 @@ def test_daily_load_rerun_gives_the_same_tables(spark, medium_dir, tmp_path):
     second = rows_of(loads.daily_trip_load(spark, medium_dir, warehouse=wh).toPandas())
     assert first == second
     assert wh.read(*loads.RAW_TABLE).count() == raw_first == len(first)
+
+
+def test_documents_that_share_a_file_name_all_load(spark, tmp_path):
+    store = WeatherStore(Warehouse(spark, str(tmp_path / "wh")))
+    docs = _docs(spark, range(4)).withColumn("file_name", F.lit("meteo.json"))
+    assert loads.load_documents(store, docs.where("doc_id < 2")).count() == 2
+    assert loads.load_documents(store, docs).count() == 2
+    assert store.faults(docs).count() == 0
+    # Made-up faults: a document that never loaded, and one stored twice.
+    store.append(store.table().where("doc_id = 1"))
+    more = docs.union(_docs(spark, [9]))
+    assert sorted((r.doc_id, r.stored_rows) for r in store.faults(more).collect()) == [(1, 2), (9, 0)]
+
+
+def test_file_written_again_under_its_name_loads_again(spark, tmp_path):
+    folder = tmp_path / "landed"
+    folder.mkdir()
+    store = WeatherStore(Warehouse(spark, str(tmp_path / "wh")))
+    for temperature, changed in ((3, 1_767_225_600), (4, 1_767_229_200)):
+        (folder / "meteo_00.json").write_text(DOC % (temperature, 1767225600))
+        os.utime(folder / "meteo_00.json", (changed, changed))
+        assert [r.temperature for r in loads.load_weather_folder(spark, str(folder), store).collect()] == [temperature]
+    assert loads.load_weather_folder(spark, str(folder), store).count() == 0
+    assert store.rows().count() == 2
+
+
+def test_city_weather_is_the_same_for_any_split_and_order(spark, small_dir, tmp_path):
+    from compare import rows_of
+    from cabweather.sources import tables
+    docs = tables.city_weather_docs(spark, small_dir)
+    found = []
+    for name, parts in {"whole": [F.lit(True)], "back": [F.col("doc_id") % 3 == i for i in (2, 0, 1, 0)]}.items():
+        weather = loads.CityWeather(Warehouse(spark, str(tmp_path / name)))
+        for part in parts:
+            weather.load(docs.where(part))
+        found.append((rows_of(weather.hours.read().toPandas()), rows_of(weather.set_aside.read().toPandas())))
+    assert found[0] == found[1] and found[0][1]

@@ -9,7 +9,7 @@ import pytest
 
 from compare import diff
 from cabweather.operators import aggregates as A
-from cabweather.plans import calendar, loads, models, trip_reports, weather_reports
+from cabweather.plans import calendar, dashboard, loads, models, trip_reports, weather_reports
 from cabweather.plans import models_sql as MS
 from cabweather.plans import reports_sql as RS
 from cabweather.plans import weather_sql as WS
@@ -60,6 +60,12 @@ CASES = [
     (loads.hourly_weather_load, WS.HOURLY_WEATHER_LOAD_SQL),
     (loads.consume_weather_files_once, WS.CONSUME_WEATHER_FILES_ONCE_SQL),
     (loads.weather_upsert_by_observation, WS.WEATHER_UPSERT_BY_OBSERVATION_SQL),
+    (loads.weather_history_load_ledger, WS.WEATHER_HISTORY_LOAD_LEDGER_SQL),
+    (loads.multi_city_weather_load, WS.MULTI_CITY_WEATHER_LOAD_SQL),
+    (dashboard.refresh_mobility_dashboard, RS.REFRESH_MOBILITY_DASHBOARD_SQL),
+    (models.publish_warehouse, MS.PUBLISHED_OBJECTS_SQL),
+    (calendar.weather_speed_effect, RS.WEATHER_SPEED_EFFECT_SQL),
+    (calendar.weather_demand_effect, RS.WEATHER_DEMAND_EFFECT_SQL),
     (weather_reports.decode_weather_docs, WS.DECODE_WEATHER_DOCS_SQL),
     (weather_reports.latest_weather_doc_per_hour, WS.LATEST_WEATHER_DOC_PER_HOUR_SQL),
     (weather_reports.weather_check_violations, WS.WEATHER_CHECK_VIOLATIONS_SQL),

@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from cabweather.operators.upsert import KeyedTable, SnapshotTable
+from cabweather.operators.upsert import KeyedTable
 from cabweather.sources.warehouse import Warehouse
 from cabweather.sources.weather_store import WeatherStore
 from cabweather.streaming import streams as S
@@ -44,14 +44,13 @@ def test_whole_json_files_stream(spark, tmp_path):
 
 def test_category_counts_survive_restart(spark, tmp_path):
     landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
-    sink = str(tmp_path / "counts")
+    sink = Warehouse(spark, str(tmp_path / "wh")).table("data_warehouse", "counts")
     _land(_docs(spark, range(0, 3)), landing)
-    S.category_counts(S.landed_docs(spark, landing), SnapshotTable(spark, sink), ckpt).awaitTermination()
+    S.category_counts(S.landed_docs(spark, landing), sink, ckpt).awaitTermination()
     _land(_docs(spark, range(3, 6)), landing)
-    # A new process would find the table's versions again from storage.
-    S.category_counts(S.landed_docs(spark, landing), SnapshotTable(spark, sink), ckpt).awaitTermination()
-    S.category_counts(S.landed_docs(spark, landing), SnapshotTable(spark, sink), ckpt).awaitTermination()
-    assert [tuple(r) for r in SnapshotTable(spark, sink).read().collect()] == [("Clair", 6)]
+    S.category_counts(S.landed_docs(spark, landing), sink, ckpt).awaitTermination()
+    S.category_counts(S.landed_docs(spark, landing), sink, ckpt).awaitTermination()
+    assert [tuple(r) for r in sink.read().collect()] == [("Clair", 6)]
 
 
 def test_hourly_trip_counts_count_late_records(spark, tmp_path):
@@ -86,7 +85,7 @@ def test_keyed_table_newest_wins_and_rerun_is_idempotent(spark, tmp_path):
     t = KeyedTable(wh, "processed_zone", "kt", key="k", order=("t",))
     t.merge(batch2)
     assert sorted(tuple(r) for r in t.read().collect()) == [(1, "c", 2), (2, "b", 1), (3, "d", 2)]
-    assert t.version() == 3
+    assert len(list((tmp_path / "wh" / "processed_zone" / "kt" / "rows").iterdir())) == 3
 
 
 def test_crash_after_append_replays_without_duplicates(spark, tmp_path):
@@ -116,15 +115,16 @@ def test_crash_after_append_replays_without_duplicates(spark, tmp_path):
     assert sorted(r.temperature for r in store.rows().collect()) == [0.0, 1.0, 2.0, 3.0]
 
 
-def test_uncommitted_version_is_ignored(spark, tmp_path):
+def test_folder_of_a_failed_write_is_ignored(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     t = KeyedTable(wh, "processed_zone", "kt", key="k", order=("t",))
     t.merge(spark.createDataFrame([(1, "a", 1)], "k int, v string, t int"))
-    # A folder left by a write that never committed (no line in the log).
-    (tmp_path / "wh" / "processed_zone" / "kt" / "rows" / "00000007-crashed").mkdir()
-    assert t.version() == 1
+    # A folder left by a write that stopped before the table was pointed at it.
+    spark.createDataFrame([(1, "z", 9)], "k int, v string, t int").write.parquet(
+        str(tmp_path / "wh" / "processed_zone" / "kt" / "rows" / "29990101-crashed" / "key_part=all"))
+    assert [tuple(r) for r in t.read().collect()] == [(1, "a", 1)]
     t.merge(spark.createDataFrame([(1, "b", 2)], "k int, v string, t int"))
-    assert t.version() == 2 and [tuple(r) for r in t.read().collect()] == [(1, "b", 2)]
+    assert [tuple(r) for r in t.read().collect()] == [(1, "b", 2)]
 
 
 def test_merge_rewrites_only_touched_months(spark, tmp_path):

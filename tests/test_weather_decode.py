@@ -101,3 +101,10 @@ def test_malformed_documents_give_nulls(spark):
     rows = dim_weather(docs, keep=("doc_id",)).orderBy("doc_id").collect()
     assert [r.temperature for r in rows] == [1.0, None, None, None]
     assert [r.meteo_timestamp is None for r in rows] == [True, True, False, False]
+
+
+@pytest.mark.parametrize("after", [',"e":{}', ",{}", ",null", "]", "],[1", " {}"])
+def test_text_after_the_document_makes_it_invalid(spark, after):
+    assert _decode(spark, [DOC + after]) == [(None,) * 5 + ("Autre", None, None)]
+    docs = spark.createDataFrame([(1, "a", DOC + after)], "doc_id long, file_name string, content string")
+    assert document_status(docs).first().status == "invalid_json"
