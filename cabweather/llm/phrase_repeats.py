@@ -152,9 +152,12 @@ def _listed(values: np.ndarray, text: np.ndarray, lists: pa.Array) -> np.ndarray
 
 
 def _earliest(ids: np.ndarray, value: np.ndarray, core: np.ndarray) -> pa.RecordBatch:
-    """One row for each value, with the smallest id."""
+    """One row for each value, with the smallest id.
+
+    Rows stay in the order of the texts, where neighbours have the same core and id, and compress well.
+    """
     order = np.argsort(ids, kind="stable")
-    first = order[np.unique(value[order], return_index=True)[1]]
+    first = np.sort(order[np.unique(value[order], return_index=True)[1]])
     return pa.record_batch({"value": value[first].view(np.int64), "core": core[first].view(np.int64), "_id": ids[first]})
 
 
