@@ -34,6 +34,8 @@ SHINGLE = 5
 BANDS, ROWS = 20, 6
 SIMILARITY = 0.8
 BLOCK = 1024
+# Bytes of text whose shingles a Python worker holds at once.
+PIECE = 1 << 18
 
 
 def first_arrivals(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray,
@@ -77,7 +79,7 @@ def bands(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int)
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, words in in_blocks(batch.column("text")):
+        for row, words in in_blocks(batch.column("text"), PIECE):
             n = len(words.counts)
             text, shingle, repeats = weighted_shingles(words)
             some, again = np.flatnonzero(words.counts), np.unique(text[repeats > 1])
@@ -99,7 +101,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles as 32 bits: enough to tell those of a few texts apart."""
     for batch in batches:
-        for row, words in in_blocks(batch.column("text")):
+        for row, words in in_blocks(batch.column("text"), PIECE):
             n = len(words.counts)
             text, shingle, _ = weighted_shingles(words)
             ends = np.searchsorted(text, np.arange(n + 1))
