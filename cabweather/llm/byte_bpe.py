@@ -19,6 +19,7 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,9 +161,20 @@ class ByteBpe:
             self._learn(list(new))
         return b"".join(map(self.known.__getitem__, stretches))
 
+    @cached_property
+    def tokens(self) -> pa.Array:
+        """The bytes of each id."""
+        return pa.array(self.whole.keys, pa.binary())
+
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.whole.keys.__getitem__, ids))
 
+    def decode_lists(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids; NULL for NULL."""
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()]).astype(np.int32)
+        tokens = pa.ListArray.from_arrays(ends, self.tokens.take(ids.flatten()), mask=ids.is_null())
+        return pc.binary_join(tokens, b"")
+
 
 def _encode(vocabulary) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,8 +195,7 @@ def _decode(vocabulary, column: str) -> Callable:
         for batch in batches:
             for i in range(0, len(batch), 500):
                 part = batch.slice(i, 500)
-                text = [None if ids is None else bpe.decode(ids) for ids in part.column(column).to_pylist()]
-                yield part.append_column("decoded", pa.array(text, pa.binary()))
+                yield part.append_column("decoded", bpe.decode_lists(part.column(column)))
     return run
 
 
