@@ -241,10 +241,11 @@ def earlier_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             firsts = stored(phrases.join(shared, "core", "left").groupBy("_id").agg(
                 F.collect_list("value").alias("phrases"),
                 F.collect_list(F.when(F.col("n").isNotNull(), F.col("value"))).alias("shared")), "first-phrases")
-        suffix = stored(rows.select("_id", "text").join(firsts.where(F.size("shared") > 0).drop("phrases"), "_id")
-                        .mapInArrow(_suffix_rows, found)
-                        .groupBy("value", "core").agg(F.min("_id").alias("_id"))
-                        .groupBy("_id").agg(F.collect_list("value").alias("suffixes")), "first-suffixes")
+        with temporary(rows.select("_id", "text").join(firsts.where(F.size("shared") > 0).drop("phrases"), "_id")
+                       .mapInArrow(_suffix_rows, found)
+                       .groupBy("value", "core").agg(F.min("_id").alias("_id")), "suffixes") as suffixes_found:
+            suffix = stored(suffixes_found.groupBy("_id").agg(F.collect_list("value").alias("suffixes")),
+                            "first-suffixes")
     return rows.join(firsts, "_id", "left").join(suffix, "_id", "left").mapInArrow(
         _spans, "doc_id long, n_bytes long, spans array<struct<`from`: long, to: long>>, kept binary")
 
