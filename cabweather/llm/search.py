@@ -9,6 +9,10 @@ Within a shard, documents form blocks of ``BLOCK``.  The highest contribution of
 block is known, and their sum over a query's terms bounds what a document of the block can
 score (block-max WAND).  Blocks are scored from the highest bound down until no bound
 reaches the k-th best score found.
+
+Shards are searched in turns, few at first and each time about eight times as many.  The k-th best
+score of the turns before is the floor of the next: only blocks and documents that reach it matter.
+So a query gets a few documents from each turn instead of k from every shard.
 """
 
 from __future__ import annotations
@@ -17,11 +21,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabweather.llm.tables import documents, id_and_text, stored
-from cabweather.llm.words import U, Words, in_blocks
+from cabweather.llm.words import U, Words, in_blocks, mix
 
 K1, B = 1.2, 0.75
 BEST = 10
@@ -29,7 +34,10 @@ BLOCK = 64
 SHARD_DOCS = 4096
 #: (query, term) pairs that one pass over the index searches for.
 PASS_PAIRS = 4_000_000
-INDEX = "docs binary, lengths binary, terms binary, firsts binary, places binary, repeats binary"
+#: Stands for a NULL identifier in arrays.
+NO_ID = np.iinfo(np.int64).min
+INDEX = "turn int, docs binary, lengths binary, terms binary, firsts binary, places binary, repeats binary"
+HITS = "query_id long, doc_id long, score double"
 
 #: ASCII letters in lower case; other ASCII characters than letters and digits separate terms.
 FOLD = np.arange(256, dtype=np.uint8)
@@ -46,36 +54,44 @@ def terms_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text[new], term[new], np.diff(np.append(new, len(text)))
 
 
-def _shard(docs: list, parts: list) -> pa.RecordBatch:
+def turn_of(shard: int) -> int:
+    """When a shard is searched, highest first: 0 for seven in eight, 1 for seven in eight of the rest, and so on."""
+    drawn = int(mix(np.array([shard + 1], U))[0])
+    return ((drawn & -drawn).bit_length() - 1) // 3
+
+
+def _shard(number: int, docs: list, parts: list) -> pa.RecordBatch:
     place, term, repeats = (np.concatenate(x) for x in list(zip(*parts))[:3])
     order = np.argsort(term, kind="stable")
     terms, firsts = np.unique(term[order], return_index=True)
     arrays = {"docs": np.concatenate(docs), "lengths": np.concatenate([p[3] for p in parts]).astype(np.int32),
               "terms": terms, "firsts": np.append(firsts, len(term)).astype(np.int32),
-              "places": place[order].astype(np.int32), "repeats": np.minimum(repeats[order], 65535).astype(np.uint16)}
-    return pa.record_batch({k: pa.array([v.tobytes()], pa.binary()) for k, v in arrays.items()})
+              "places": place[order].astype(np.int32), "repeats": repeats[order].astype(np.int32)}
+    return pa.record_batch({"turn": pa.array([turn_of(number)], pa.int32())}
+                           | {k: pa.array([v.tobytes()], pa.binary()) for k, v in arrays.items()})
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    number = TaskContext.get().partitionId() << 32
     docs, parts, n = [], [], 0
     for batch in batches:
         for row, words in in_blocks(batch.column("text"), fold=FOLD):
             text, term, repeats = terms_of(words)
             parts.append((text + n, term, repeats, words.counts))
-            docs.append(batch.column("doc_id").slice(row, len(words.counts)).to_numpy())
+            docs.append(batch.column("doc_id").slice(row, len(words.counts)).fill_null(NO_ID).to_numpy())
             n += len(words.counts)
             if n >= SHARD_DOCS:
-                yield _shard(docs, parts)
-                docs, parts, n = [], [], 0
+                yield _shard(number, docs, parts)
+                docs, parts, n, number = [], [], 0, number + 1
     if n:
-        yield _shard(docs, parts)
+        yield _shard(number, docs, parts)
 
 
 def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, words in in_blocks(batch.column("text"), fold=FOLD):
             text, term, _ = terms_of(words)
-            yield pa.record_batch({"query_id": batch.column("doc_id").take(pa.array(text + row)),
+            yield pa.record_batch({"query_id": batch.column("doc_id").fill_null(NO_ID).take(pa.array(text + row)),
                                    "term": term.view(np.int64)})
 
 
@@ -91,7 +107,7 @@ class Shard:
 
     def __init__(self, row: dict, mean_length: float):
         kinds = {"docs": np.int64, "lengths": np.int32, "terms": U, "firsts": np.int32, "places": np.int32,
-                 "repeats": np.uint16}
+                 "repeats": np.int32}
         a = {k: np.frombuffer(row[k].as_buffer(), kind) for k, kind in kinds.items()}
         self.docs, self.terms, self.firsts, self.places = a["docs"], a["terms"], a["firsts"], a["places"]
         norm = (K1 * (1 - B + B * a["lengths"] / mean_length)).astype(np.float32)
@@ -106,15 +122,18 @@ class Shard:
         self.first_stretch = np.searchsorted(self.stretch, self.firsts)
         self.blocks = -(-len(self.docs) // BLOCK)
 
-    def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k best documents (all that share a term, if fewer) and their scores; ties by id."""
+    def best(self, terms: np.ndarray, weights: np.ndarray, k: int,
+             least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """The k best documents that share a term and score ``least`` or more, and their scores; ties by id."""
+        if not len(self.terms):
+            return np.zeros(0, np.int64), np.zeros(0)
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         known = self.terms[at] == terms
         at, weights = at[known], weights[known]
         stretches, weight = _ranges(self.first_stretch[at], self.first_stretch[at + 1], weights)
         bound = np.bincount(self.block[stretches], weight * self.highest[stretches], self.blocks)
         order = np.argsort(-bound, kind="stable")
-        docs, scores, floor, done, step = np.zeros(0, np.int64), np.zeros(0), 0.0, 0, 4
+        docs, scores, floor, done, step = np.zeros(0, np.int64), np.zeros(0), least, 0, 4
         while done < len(order) and bound[order[done]] > 0 and bound[order[done]] * (1 + 1e-9) >= floor:
             some = order[done:done + step]
             some = some[(bound[some] * (1 + 1e-9) >= floor) & (bound[some] > 0)]
@@ -123,11 +142,11 @@ class Shard:
             mine = wanted[self.block[stretches]]
             postings, w = _ranges(self.stretch[stretches[mine]], self.stretch[stretches[mine] + 1], weight[mine])
             score = np.bincount(self.places[postings], w * self.gain[postings], len(self.docs))
-            found = np.flatnonzero(score)
+            found = np.flatnonzero((score > 0) & (score >= least))
             docs, scores = np.append(docs, self.docs[found]), np.append(scores, score[found])
             top = np.lexsort((docs, -scores))[:k]
             docs, scores = docs[top], scores[top]
-            floor = scores[-1] if len(scores) == k else 0.0
+            floor = scores[-1] if len(scores) == k else least
             done, step = done + step, step * 4
         return docs, scores
 
@@ -140,12 +159,12 @@ def _ranges(start: np.ndarray, end: np.ndarray, value: np.ndarray) -> tuple[np.n
 
 def _search(queries, mean_length: float, k: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, firsts, terms, weights = queries.value
+        ids, firsts, terms, weights, floors = queries.value
         for batch in batches:
             for row in range(len(batch)):
                 shard = Shard({c: batch.column(c)[row] for c in batch.schema.names}, mean_length)
-                for query, a, b in zip(ids, firsts, firsts[1:]):
-                    docs, scores = shard.best(terms[a:b], weights[a:b], k)
+                for query, a, b, floor in zip(ids, firsts, firsts[1:], floors):
+                    docs, scores = shard.best(terms[a:b], weights[a:b], k, floor)
                     yield pa.record_batch({"query_id": np.full(len(docs), query), "doc_id": docs, "score": scores})
     return run
 
@@ -160,7 +179,9 @@ def search(index: DataFrame, queries: DataFrame, k: int = BEST) -> DataFrame:
 
     ``queries`` has ``doc_id`` and ``text``.  Each distinct term of a query counts once.
     Ties go to the smaller ``doc_id``.  A query without words, or whose words no document
-    holds, has no rows; a query finds its own document if that is indexed.
+    holds, has no rows; a query finds its own document if that is indexed.  Every indexed row
+    is a document of its own, also under a repeated or NULL id; NULL comes before other ids.
+    Queries that share an id, or have none, are one query with the terms of all.
     """
     spark = index.sparkSession
     lengths = index.select("lengths").mapInArrow(_lengths, "n long, words long")
@@ -171,19 +192,30 @@ def search(index: DataFrame, queries: DataFrame, k: int = BEST) -> DataFrame:
     weight = F.log(1 + (F.lit(n or 0) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weighted = stored(terms.join(frequency, "term").select("query_id", "term", weight.alias("weight")), "query-weights")
     passes = weighted.count() // PASS_PAIRS + 1
-    found = None
+    turns = sorted((r.turn for r in index.select("turn").distinct().collect()), reverse=True)
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
+    found = spark.createDataFrame([], HITS)
     for i in range(passes):
         some = weighted.where(F.pmod(F.xxhash64("query_id"), F.lit(passes)) == i).toArrow()
         ids, term = some["query_id"].to_numpy(), some["term"].to_numpy().view(U)
         order = np.lexsort((term, ids))
         query, firsts = np.unique(ids[order], return_index=True)
-        shared = spark.sparkContext.broadcast(
-            (query, np.append(firsts, len(ids)), term[order], some["weight"].to_numpy()[order]))
-        part = index.mapInArrow(_search(shared, max(words or 0, 1) / max(n or 0, 1), k),
-                                "query_id long, doc_id long, score double")
-        found = part if found is None else found.union(part)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+        parts = query, np.append(firsts, len(ids)), term[order], some["weight"].to_numpy()[order]
+        floors, hits = np.zeros(len(query)), spark.createDataFrame([], HITS)
+        for turn in turns:
+            shared = spark.sparkContext.broadcast((*parts, floors))
+            new = index.where(F.col("turn") == turn).drop("turn").mapInArrow(
+                _search(shared, max(words or 0, 1) / max(n or 0, 1), k), HITS)
+            hits = stored(hits.union(new).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+                          .drop("rank"), "search-hits")
+            if turn != turns[-1]:
+                kth = hits.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("least")).where(
+                    F.col("n") == k).toArrow()
+                floors[np.searchsorted(query, kth["query_id"].to_numpy())] = kth["least"].to_numpy()
+        found = found.union(hits)
+    known = {c: F.nullif(F.col(c), F.lit(int(NO_ID))).alias(c) for c in ("query_id", "doc_id")}
+    return found.withColumn("rank", F.row_number().over(best)).select(
+        known["query_id"], "rank", known["doc_id"], "score")
 
 
 def _lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
