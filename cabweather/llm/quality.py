@@ -143,7 +143,10 @@ def odds(p: Column) -> Column:
 
 
 def site_posteriors(judged: DataFrame, label: str) -> tuple[DataFrame, float]:
-    """The posterior share of ``label`` for each site of the deepest level, and over all documents."""
+    """What each site of the deepest level says about ``label``, and its share over all documents.
+
+    ``_sum / _weight`` is the posterior share of a site, with the prior counted as documents.
+    """
     p = probability(F.col(label))
     sites = judged.groupBy(*SITE).agg(F.count("*").alias("n"), F.sum(p).alias("s"))
     overall = sites.agg(F.sum("s") / F.sum("n")).first()[0]
@@ -159,30 +162,38 @@ def site_posteriors(judged: DataFrame, label: str) -> tuple[DataFrame, float]:
                                  - parent * (1 - parent)) / F.sum("n")).first()[0] or 0.0
         strength = min(max(overall * (1 - overall) / max(spread, 1e-9) - 1, 1.0), 1e6)
         parents = level.select(*[F.col(c).alias(f"_{c}") for c in SITE[:depth]],
-                               ((F.col("s") + strength * parent) / (F.col("n") + strength)).alias("_parent"))
-    return parents, overall
+                               (F.col("s") + strength * parent).alias("_sum"), (F.col("n") + strength).alias("_weight"),
+                               (F.col("_sum") / F.col("_weight")).alias("_parent"))
+    return parents.drop("_parent"), overall
+
+
+def content() -> Column:
+    """A hash of all that a verdict depends on: rows with the same text and site are judged alike."""
+    return F.xxhash64(F.coalesce("text", F.lit("")), *[x for c in SITE for x in (F.col(c).isNull(), F.col(c).cast("string"))])
 
 
 def judge(docs: DataFrame, model: Classifier) -> DataFrame:
     """``doc_id``, ``quality``, ``toxic`` (probabilities) and ``accepted``, one row per input row.
 
-    A text without words has no evidence of its own beyond the average.  NULL is a site like
+    ``content`` tells apart rows that share an id or have none.  A document's own evidence is taken out
+    of that of its site, so it counts once.  A text without words has no evidence of its own beyond the average.  NULL is a site like
     any other.  ``docs`` needs ``doc_id``, ``text`` and the site columns; others are ignored.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    judged = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+    judged = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), content().alias("content"),
                                 *[F.col(c).cast("string").alias(c) for c in SITE],
                                 F.coalesce("text", F.lit("")).alias("text"))
-                    .mapInArrow(_judge(shared), ", ".join(["doc_id long", *[f"{c} string" for c in SITE],
+                    .mapInArrow(_judge(shared), ", ".join(["doc_id long", "content long", *[f"{c} string" for c in SITE],
                                                            *[f"{c} double" for c in LABELS]])), "quality-evidence")
     result = judged
     for label in LABELS:
         sites, overall = site_posteriors(judged, label)
+        others = (F.col("_sum") - probability(F.col(label))) / (F.col("_weight") - 1)
         result = (result.join(sites, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in SITE])
-                  .withColumn(label, probability(F.col(label) + odds(F.col("_parent")) - odds(F.lit(overall))))
-                  .drop("_parent", *[f"_{c}" for c in SITE]))
-    return result.select("doc_id", *LABELS, ((F.col("quality") >= 0.5) & (F.col("toxic") < 0.5)).alias("accepted"))
+                  .withColumn(label, probability(F.col(label) + odds(others) - odds(F.lit(overall))))
+                  .drop("_sum", "_weight", *[f"_{c}" for c in SITE]))
+    return result.select("doc_id", *LABELS, ((F.col("quality") >= 0.5) & (F.col("toxic") < 0.5)).alias("accepted"), "content")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,6 +203,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_rejected(docs: DataFrame, model: Classifier) -> DataFrame:
-    """``docs`` without the documents that the classifier rejects."""
-    rejected = judge(docs, model).where("NOT accepted").select(F.col("doc_id").alias("_rejected"))
-    return docs.join(rejected, F.col("doc_id") == F.col("_rejected"), "left_anti")
+    """``docs`` without the rows that the classifier rejects, whatever their ids."""
+    rejected = judge(docs, model).where("NOT accepted").select(F.col("doc_id").alias("_id"), F.col("content").alias("_content"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (content() == F.col("_content"))
+    return docs.join(rejected, same, "left_anti")
