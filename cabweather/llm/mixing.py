@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabweather.llm.tables import documents, known_id, stored
+from cabweather.llm.tables import documents, stored
 
 BINS = 4096
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -57,16 +57,19 @@ def repeating_weights(weights: tuple[float, ...] = WEIGHTS) -> Column:
     return F.element_at(F.array(*map(F.lit, weights)), (place % len(weights) + 1).cast("int"))
 
 
-def mix(docs: DataFrame, seed: int = 0, share: float = 1.0) -> DataFrame:
+def mix(docs: DataFrame, seed: int = 0, share: float = 1.0, quality: Column | None = None) -> DataFrame:
     """``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``, ``taken``: one row per input row.
 
     ``copies`` is how often the mix takes the document and ``taken`` the words that gives.  A
     source comes within half a document of its target.  The same rows and seed give the same
     mix.  NULL is a source of its own; a text without words has size 0 and follows its key.
+    ``quality``, a positive column of ``docs``, weighs the documents within a source; without it
+    the share of plain characters does.
     """
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) * F.lit(2.0**-53)
+    weight = plain_share("text") if quality is None else F.greatest(F.coalesce(quality, F.lit(0.0)), F.lit(1e-6))
     drawn = stored(docs.select("doc_id", "source", word_count("text").alias("size"),
-                               (-F.log(chance) / plain_share("text")).alias("key"))
+                               (-F.log(chance) / weight).alias("key"))
                    .withColumn("bin", F.floor((1 - F.exp(-F.col("key"))) * BINS).cast("int")), "mix-keys")
     bins = drawn.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"))
     plan = (budgets(bins.groupBy("source").agg(F.sum("bin_size").alias("source_size")), repeating_weights(), share)
@@ -96,9 +99,14 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_by_mix(docs: DataFrame) -> DataFrame:
-    """``docs`` with each row as often as the mix takes it.  Rows without an id are drawn one by one."""
-    copies = (mix(docs.withColumn("doc_id", known_id())).where("copies > 0").groupBy(F.col("doc_id").alias("_mixed"))
+    """``docs`` with each row as often as the mix takes it.
+
+    Different texts under one id, or without one, are drawn one by one.  Rows with the same id and
+    text are taken alike.
+    """
+    row = F.xxhash64("doc_id", F.col("doc_id").isNull(), "text")
+    copies = (mix(docs.withColumn("doc_id", row)).where("copies > 0").groupBy(F.col("doc_id").alias("_mixed"))
               .agg(F.max("copies").alias("_copies")))
-    taken = docs.join(copies, known_id() == F.col("_mixed"))
+    taken = docs.join(copies, row == F.col("_mixed"))
     return (taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(*[docs[c] for c in docs.columns]))

@@ -207,23 +207,67 @@ def test_fingerprints(docs, empty):
     assert fingerprints.fingerprint(empty, {"text": "mark"}).count() == 0
 
 
-def test_search_is_exact(docs, empty):
-    index = search.build_index(docs)
+@pytest.mark.parametrize("shards", [3, 40])
+def test_search_is_exact(docs, empty, shards):
+    index = search.build_index(docs.repartition(shards))
+    assert shards == 3 or index.select("turn").distinct().count() > 1
     terms = {i: Counter(re.findall(r"[a-z0-9\x80-\U0010ffff]+", (t or "").lower())) for i, t, *_ in made_up()}
     n, mean = len(terms), sum(sum(c.values()) for c in terms.values()) / len(terms)
     held = Counter(w for c in terms.values() for w in c)
     rows = search.search(index, docs, k=5).collect()
     for query, wanted in terms.items():
-        scores = []
+        scores, mine = {}, sorted((r for r in rows if r.query_id == query), key=lambda r: r["rank"])
         for doc, c in terms.items():
             norm = 1.2 * (0.25 + 0.75 * sum(c.values()) / mean)
-            scores.append(sum(np.log(1 + (n - held[w] + 0.5) / (held[w] + 0.5)) * c[w] * 2.2 / (c[w] + norm)
-                              for w in wanted if w in c))
-        best = [s for s in sorted(scores, reverse=True)[:5] if s > 0]
-        assert [r.score for r in sorted(rows, key=lambda r: r["rank"]) if r.query_id == query] == pytest.approx(best, rel=1e-4)
+            scores[doc] = sum(np.log(1 + (n - held[w] + 0.5) / (held[w] + 0.5)) * c[w] * 2.2 / (c[w] + norm)
+                              for w in wanted if w in c)
+        best = [s for s in sorted(scores.values(), reverse=True)[:5] if s > 0]
+        assert [r.score for r in mine] == pytest.approx(best, rel=1e-4)
+        assert [scores[r.doc_id] for r in mine] == pytest.approx(best, rel=1e-4)
+        assert len({r.doc_id for r in mine}) == len(mine)
     assert search.search(search.build_index(empty), empty).count() == 0
 
 
+def test_search_without_ids_and_with_very_common_words(spark):
+    # Made-up texts: one holds a word more often than 16 bits can count.
+    docs = spark.createDataFrame([(None, "red fish"), (4, "red " * 70_000), (4, "blue fish"), (5, None)], "doc_id long, text string")
+    index = search.build_index(docs.coalesce(1))
+    assert max(np.frombuffer(index.first().repeats, np.int32)) == 70_000
+    rows = search.search(index, spark.createDataFrame([(None, "fish"), (9, "red")], "doc_id long, text string")).collect()
+    assert {(r.query_id, r["rank"], r.doc_id) for r in rows} == {(None, 1, None), (None, 2, 4), (9, 1, 4), (9, 2, None)}
+
+
+def test_rejected_rows_go_whatever_their_ids(spark, data_root):
+    table = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    model = quality.train(table, spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"))
+    verdicts = quality.judge(table, model)
+    good, bad = [[r.doc_id for r in verdicts.where(f"accepted = {a}").orderBy("doc_id").limit(40).collect()] for a in ("true", "false")]
+    text = {r.doc_id: r for r in table.where(F.col("doc_id").isin(good + bad)).collect()}
+    # Ids are taken away or shared between an accepted and a rejected text.
+    rows = [(None if i % 2 else i, text[d].text, text[d].source, text[d].lang) for ids in (good, bad) for i, d in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    wanted = sorted(r.text for r in quality.judge(docs, model).join(
+        docs.withColumn("content", quality.content()).drop("doc_id"), "content").where("accepted").dropDuplicates(["content"]).collect())
+    kept = quality.drop_rejected(docs, model)
+    assert kept.columns == docs.columns and sorted({r.text for r in kept.collect()}) == sorted(set(wanted))
+    assert 0 < len(wanted) < len(rows)
+
+
+def test_better_documents_are_taken_more_often(spark):
+    docs = spark.range(4000).selectExpr("id doc_id", "'a b c' text", "if(id % 4 = 0, 's', 't') source", "if(id % 8 < 4, 0.9d, 0.1d) q")
+    taken = {r.q: r.n for r in mixing.mix(docs, share=0.3, quality=F.col("q")).join(docs.select("doc_id", "q"), "doc_id")
+             .where("source = 't'").groupBy("q").agg(F.sum("copies").alias("n")).collect()}
+    assert taken[0.9] > 2 * taken[0.1] > 0
+
+
+def test_texts_that_share_an_id_are_drawn_apart(spark):
+    docs = spark.range(600).selectExpr("id % 2 doc_id", "concat('word ', id) text", "if(id % 3 = 0, 'a', 'b') source")
+    mixed = mixing.repeat_by_mix(docs)
+    assert mixed.columns == docs.columns
+    assert {r.source: r.n for r in mixed.groupBy("source").agg(F.count("*").alias("n")).collect()} == pytest.approx(
+        {"a": 600 * 5 / 7, "b": 600 * 2 / 7}, abs=1)
+
+
 def test_quality_on_held_out_labels(spark, data_root, empty):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
