@@ -20,6 +20,7 @@ import cabweather
 from cabweather.session import run_dir
 from cabweather.sources.tables import read_table
 
+BATCH_KEY, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``."""
@@ -56,7 +57,13 @@ def small_enough(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once a session, for functions that run there."""
+    """Send this package to the executors, once a session, for functions that run there.
+
+    Texts reach them in batches of ``BATCH_ROWS``, unless the session sets another size: Spark and
+    Python both hold a copy of a batch for each running task.
+    """
+    if spark.conf.get(BATCH_KEY, None) is None:
+        spark.conf.set(BATCH_KEY, BATCH_ROWS)
     sc, name = spark.sparkContext, "cabweather-package.zip"
     if name in sc._python_includes:
         return
