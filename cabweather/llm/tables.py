@@ -22,6 +22,7 @@ from cabweather.sources.tables import read_table
 
 BATCH_KEY, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
 
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``."""
     return read_table(spark, data_dir, "documents")
