@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cabweather.functions.trips import file_year_month, pickup_day_of_week, pickup_hour
 from cabweather.operators.joins import with_calendar_weather
+from cabweather.session import run_dir
 from cabweather.sources.warehouse import stored
 
 CARD = 1
@@ -49,17 +50,24 @@ def tip_cases(trips: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def fit_tips(cases: DataFrame) -> PipelineModel:
-    """A logistic regression on ``cases``; a class that it never saw has no effect."""
+    """A logistic regression on ``cases``; a class that it never saw has no effect.
+
+    The model is stored and read back, which leaves its training summary behind.  The summary holds the
+    session, and a session that has observed a write can't be sent to tasks.
+    """
     total = cases.agg(F.sum("trips")).first()[0]
     if not total:
         raise ValueError("no card trips to learn from")
     codes, flags = [f"{c}_code" for c in FEATURES], [f"{c}_flags" for c in FEATURES]
-    return Pipeline(stages=[
+    fitted = Pipeline(stages=[
         StringIndexer(inputCols=list(FEATURES), outputCols=codes, handleInvalid="keep"),
         OneHotEncoder(inputCols=codes, outputCols=flags, dropLast=False),
         VectorAssembler(inputCols=flags, outputCol="features"),
         LogisticRegression(labelCol="tipped", weightCol="trips", standardization=False, regParam=PRIOR_TRIPS / total),
     ]).fit(cases)
+    path = run_dir(cases.sparkSession, "tip-model")
+    fitted.save(path)
+    return PipelineModel.load(path)
 
 
 def log_loss(chance: Column) -> Column:

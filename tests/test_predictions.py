@@ -4,6 +4,7 @@ import datetime
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cabweather.operators import demand_model, tip_model
@@ -37,6 +38,15 @@ def test_tips_are_learned_from_earlier_months(spark):
         tip_model.tip_scores(trips, weather, held_out=2)
 
 
+def test_tips_are_scored_after_an_observed_write(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get["n"] == 3
+    trips = spark.createDataFrame([*made_up_trips(random.Random(5), 600)], TRIP)
+    scores = tip_model.tip_scores(trips, spark.createDataFrame([], WEATHER)).collect()
+    assert [(r.month, r.nb_trips) for r in scores] == [("2026-02", 300)]
+
+
 def test_no_feature_reveals_the_tip(spark):
     rows = [*made_up_trips(random.Random(4), 200)]
     trips, weather = spark.createDataFrame(rows, TRIP), spark.createDataFrame([], WEATHER)
