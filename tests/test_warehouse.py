@@ -1,5 +1,6 @@
 """Published tables and views: names, contents after replacements, and sessions."""
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cabweather.operators import joins
@@ -38,6 +39,31 @@ def test_columns_may_change(spark, tmp_path):
     assert wh.read("processed_zone", "t").columns == ["id", "y"]
 
 
+WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+def watch_writers(spark, monkeypatch):
+    """The files that a task may hold open at each write from now on.
+
+    Without open files for every part, each task sorts all of its rows first.
+    """
+    seen, write = [], DataFrameWriter.parquet
+    def watched(self, *args, **kwargs):
+        seen.append(int(spark.conf.get(WRITERS)))
+        return write(self, *args, **kwargs)
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return seen
+
+
+def test_parts_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    before, seen = spark.conf.get(WRITERS), watch_writers(spark, monkeypatch)
+    table = Warehouse(spark, str(tmp_path / "wh")).table("source_data", "t")
+    rows = spark.range(90).withColumn("part", F.concat(F.lit("p"), F.col("id") % 3))
+    table.replace_parts(rows, "part", ["p0", "p1", "p2"])
+    assert seen == [3] and spark.conf.get(WRITERS) == before
+    assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, rows.collect()))
+
+
 def test_earlier_readers_keep_their_rows(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     wh.write(spark.range(3), "processed_zone", "t")
