@@ -12,6 +12,7 @@ from cabweather.sources.warehouse import Warehouse
 from cabweather.sources.weather_store import WeatherStore
 
 from test_models import TRIP_SCHEMA, trip
+from test_warehouse import watch_writers
 
 
 def _trip_rows(spark, month, n):
@@ -268,3 +269,9 @@ def test_city_weather_is_the_same_for_any_split_and_order(spark, small_dir, tmp_
             weather.load(docs.where(part))
         found.append((rows_of(weather.hours.read().toPandas()), rows_of(weather.set_aside.read().toPandas())))
     assert found[0] == found[1] and found[0][1]
+
+
+def test_daily_load_lands_months_side_by_side(spark, small_dir, tmp_path, monkeypatch):
+    seen = watch_writers(spark, monkeypatch)
+    loads.daily_trip_load(spark, small_dir, warehouse=Warehouse(spark, str(tmp_path / "wh")))
+    assert seen == [3, 0]    # the raw table by month, then the fact table, which has no parts
