@@ -31,6 +31,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cabweather.functions.trips import event_instant, hour_start, instant_to_ntz, ntz_literal
 from cabweather.operators.facts import enriched_trip_columns, fact_taxi_trips
@@ -44,11 +45,24 @@ from cabweather.sources.warehouse import Warehouse
 from cabweather.sources.weather_store import WeatherStore
 
 LANDED_DOC_SCHEMA = "doc_id bigint, file_name string, fetched_at timestamp_ntz, content string"
+# Size of the files that one micro-batch reads.
+BATCH_BYTES = 1 << 30
 
-def landed_docs(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+
+def landed_files(spark: SparkSession, schema: StructType | str, landing_dir: str,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """Stream of the Parquet files in ``landing_dir``.
+
+    A micro-batch takes ``BATCH_BYTES`` of them, so many small files need no more batches than a few large ones.
+    ``files_per_batch`` limits it by their number instead.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(landing_dir)
+
+
+def landed_docs(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """Stream of landed documents from Parquet batches in ``landing_dir``."""
-    return (spark.readStream.schema(LANDED_DOC_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
+    return landed_files(spark, LANDED_DOC_SCHEMA, landing_dir, files_per_batch)
 
 
 def document_files(spark: SparkSession, json_dir: str, files_per_batch: int = 100,

@@ -75,6 +75,26 @@ def test_hourly_trip_counts_count_late_records(spark, tmp_path):
     assert os.path.isdir(ckpt)
 
 
+def _batches(checkpoint):
+    return len([p for p in (checkpoint / "commits").iterdir() if p.name.isdigit()])
+
+
+def _small_trip_files(spark, tmp_path, time):
+    spark.createDataFrame([trip(time)] * 6, TRIP_SCHEMA).repartition(6).write.parquet(str(tmp_path / "landing"))
+    return S.landed_files(spark, TRIP_SCHEMA, str(tmp_path / "landing"))
+
+
+def test_small_trip_files_are_counted_in_one_batch(spark, tmp_path):
+    hour = dt.datetime(2026, 1, 5, 10)
+    table = KeyedTable(Warehouse(spark, str(tmp_path / "wh")), "data_warehouse", "counts",
+                       key="window_start", order=("_batch",))
+    S.hourly_trip_counts(_small_trip_files(spark, tmp_path, hour), table, str(tmp_path / "ckpt"),
+                         dt.datetime(2026, 1, 1), dt.datetime(2026, 4, 1)).awaitTermination()
+    assert [(r.window_start, r.nb_trips) for r in table.read().collect()] == [(hour, 6)]
+    assert _batches(tmp_path / "ckpt") == 1
+
+
+
 def test_keyed_table_newest_wins_and_rerun_is_idempotent(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     schema = "k int, v string, t int"
