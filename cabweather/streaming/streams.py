@@ -60,7 +60,7 @@ def landed_files(spark: SparkSession, schema: StructType | str, landing_dir: str
     return spark.readStream.schema(schema).option(*limit).parquet(landing_dir)
 
 
-def landed_docs(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def landed_docs(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of landed documents from Parquet batches in ``landing_dir``."""
     return landed_files(spark, LANDED_DOC_SCHEMA, landing_dir, files_per_batch)
 

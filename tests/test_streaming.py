@@ -95,6 +95,17 @@ def test_small_trip_files_are_counted_in_one_batch(spark, tmp_path):
 
 
 
+def test_latest_per_hour_takes_small_files_at_once(spark, tmp_path):
+    _docs(spark, range(0, 6)).repartition(6).write.parquet(str(tmp_path / "landing"))
+    table = KeyedTable(Warehouse(spark, str(tmp_path / "wh")), "processed_zone", "latest", key="obs_hour",
+                       order=("fetched_at", "doc_id"))
+    S.latest_per_observation_hour(S.landed_docs(spark, str(tmp_path / "landing")), table,
+                                  str(tmp_path / "ckpt")).awaitTermination()
+    assert sorted(r.doc_id for r in table.read().collect()) == [2, 5]
+    assert _batches(tmp_path / "ckpt") == 1
+
+
+
 def test_keyed_table_newest_wins_and_rerun_is_idempotent(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     schema = "k int, v string, t int"
