@@ -106,6 +106,16 @@ def test_latest_per_hour_takes_small_files_at_once(spark, tmp_path):
 
 
 
+def test_categories_of_small_files_are_counted_in_one_batch(spark, tmp_path):
+    landing, table = str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "wh")).table("data_warehouse", "counts")
+    _docs(spark, range(0, 6)).repartition(6).write.parquet(landing)
+    S.category_counts(S.landed_docs(spark, landing), table, str(tmp_path / "by-size")).awaitTermination()
+    S.category_counts(S.landed_docs(spark, landing, 1), table, str(tmp_path / "by-number")).awaitTermination()
+    assert [tuple(r) for r in table.read().collect()] == [("Clair", 6)]
+    assert _batches(tmp_path / "by-size") == 1 < _batches(tmp_path / "by-number")
+
+
+
 def test_keyed_table_newest_wins_and_rerun_is_idempotent(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     schema = "k int, v string, t int"
