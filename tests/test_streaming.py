@@ -116,6 +116,16 @@ def test_categories_of_small_files_are_counted_in_one_batch(spark, tmp_path):
 
 
 
+def test_small_trip_files_join_weather_in_one_batch(spark, tmp_path):
+    hour = dt.datetime(2026, 1, 5, 10)
+    weather = spark.createDataFrame([(hour, "Clair")], "meteo_timestamp timestamp_ntz, category_meteo string")
+    S.trips_with_calendar_weather(_small_trip_files(spark, tmp_path, hour), weather, str(tmp_path / "sink"),
+                                  str(tmp_path / "ckpt")).awaitTermination()
+    assert [r.category_meteo for r in spark.read.parquet(str(tmp_path / "sink")).collect()] == ["Clair"] * 6
+    assert _batches(tmp_path / "ckpt") == 1
+
+
+
 def test_keyed_table_newest_wins_and_rerun_is_idempotent(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     schema = "k int, v string, t int"
