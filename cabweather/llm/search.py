@@ -5,13 +5,13 @@ of arrays: its terms, and for each term the documents that hold it and how often
 frequencies and the mean length come from all shards, so scores do not depend on the
 sharding, and the best of each shard merge into the exact best of all.
 
-Within a shard, documents form blocks of ``BLOCK``.  The highest contribution of a term in each
-block is known, and their sum over a query's terms bounds what a document of the block can
-score (block-max WAND).  Blocks are scored from the highest bound down until no bound
-reaches the k-th best score found.
+Within a shard, many queries are scored together.  The gains of its most frequent terms form a
+full matrix, so one matrix product weighs them for all documents; the few documents of each other
+term are added one by one.  The product is in single precision and only tells which documents can be
+among the best.  Their scores are then summed exactly, so equal texts tie in whatever shard they are.
 
 Shards are searched in turns, few at first and each time about eight times as many.  The k-th best
-score of the turns before is the floor of the next: only blocks and documents that reach it matter.
+score of the turns before is the floor of the next: only documents that reach it matter.
 So a query gets a few documents from each turn instead of k from every shard.
 """
 
@@ -30,8 +30,13 @@ from cabweather.llm.words import U, Words, in_blocks, mix
 
 K1, B = 1.2, 0.75
 BEST = 10
-BLOCK = 64
 SHARD_DOCS = 4096
+#: Terms of a shard in its full matrix: at most so many, each held by one in ``HELD_BY`` documents or more.
+FREQUENT, HELD_BY = 1024, 16
+#: Queries that are scored together, and the terms they may have in all.
+TOGETHER, TERMS_TOGETHER = 64, 1 << 16
+#: Contributions are multiples of this, so that their sum doesn't depend on their order.
+UNIT = 2.0 ** -30
 #: (query, term) pairs that one pass over the index searches for.
 PASS_PAIRS = 4_000_000
 #: Stands for a NULL identifier in arrays.
@@ -113,42 +118,49 @@ class Shard:
         norm = (K1 * (1 - B + B * a["lengths"] / mean_length)).astype(np.float32)
         repeats = a["repeats"].astype(np.float32)
         self.gain = repeats * np.float32(K1 + 1) / (repeats + norm[self.places])
-        # Stretches of postings of one term in one block, with the highest gain of each.
-        block = self.places // BLOCK
-        new = np.append(True, block[1:] != block[:-1])[:len(block)]
-        new[self.firsts[:-1]] = True
-        self.stretch = np.append(np.flatnonzero(new), len(block))
-        self.block, self.highest = block[self.stretch[:-1]], np.maximum.reduceat(self.gain, self.stretch[:-1])
-        self.first_stretch = np.searchsorted(self.stretch, self.firsts)
-        self.blocks = -(-len(self.docs) // BLOCK)
-
-    def best(self, terms: np.ndarray, weights: np.ndarray, k: int,
-             least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-        """The k best documents that share a term and score ``least`` or more, and their scores; ties by id."""
+        held = np.diff(self.firsts)
+        frequent = np.argsort(-held, kind="stable")[:FREQUENT]
+        frequent = frequent[held[frequent] * HELD_BY >= len(self.docs)]
+        self.column = np.full(len(held), -1)
+        self.column[frequent] = np.arange(len(frequent))
+        postings, column = _ranges(self.firsts[frequent], self.firsts[frequent + 1], np.arange(len(frequent)))
+        self.full = np.zeros((len(self.docs), len(frequent)), np.float32)
+        self.full[self.places[postings], column] = self.gain[postings]
+
+    def best(self, firsts: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int,
+             least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query, document, score): the k best documents of each query that share a term and score ``least`` or more.
+
+        The terms of query i are those from ``firsts[i]`` to ``firsts[i + 1]``.  Ties go by id.
+        """
+        n, size = len(least), len(self.docs)
         if not len(self.terms):
-            return np.zeros(0, np.int64), np.zeros(0)
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         known = self.terms[at] == terms
-        at, weights = at[known], weights[known]
-        stretches, weight = _ranges(self.first_stretch[at], self.first_stretch[at + 1], weights)
-        bound = np.bincount(self.block[stretches], weight * self.highest[stretches], self.blocks)
-        order = np.argsort(-bound, kind="stable")
-        docs, scores, floor, done, step = np.zeros(0, np.int64), np.zeros(0), least, 0, 4
-        while done < len(order) and bound[order[done]] > 0 and bound[order[done]] * (1 + 1e-9) >= floor:
-            some = order[done:done + step]
-            some = some[(bound[some] * (1 + 1e-9) >= floor) & (bound[some] > 0)]
-            wanted = np.zeros(self.blocks, bool)
-            wanted[some] = True
-            mine = wanted[self.block[stretches]]
-            postings, w = _ranges(self.stretch[stretches[mine]], self.stretch[stretches[mine] + 1], weight[mine])
-            score = np.bincount(self.places[postings], w * self.gain[postings], len(self.docs))
-            found = np.flatnonzero((score > 0) & (score >= least))
-            docs, scores = np.append(docs, self.docs[found]), np.append(scores, score[found])
-            top = np.lexsort((docs, -scores))[:k]
-            docs, scores = docs[top], scores[top]
-            floor = scores[-1] if len(scores) == k else least
-            done, step = done + step, step * 4
-        return docs, scores
+        at, weights, query = at[known], weights[known], np.repeat(np.arange(n), np.diff(firsts))[known]
+        column = self.column[at]
+        often, seldom = np.flatnonzero(column >= 0), np.flatnonzero(column < 0)
+        weight = np.zeros((n, self.full.shape[1]))
+        weight[query[often], column[often]] = weights[often]
+        postings, term = _ranges(self.firsts[at[seldom]], self.firsts[at[seldom] + 1], seldom)
+        others = np.bincount(query[term] * size + self.places[postings],
+                             np.rint(weights[term] * self.gain[postings] / UNIT),
+                             n * size).astype(float).reshape(n, size)
+        near = weight.astype(np.float32) @ self.full.T + others * UNIT
+        floor, new = least.copy(), np.flatnonzero(least == 0)
+        if size > k and len(new):
+            floor[new] = np.partition(near[new], size - k, axis=1)[:, size - k]
+        query, place = np.nonzero((near > 0) & (near >= floor[:, None] * (1 - 1e-4)))
+        score = others[query, place]
+        for i in range(0, len(query), 4096):
+            some = slice(i, i + 4096)
+            score[some] += np.rint(weight[query[some]] * self.full[place[some]] / UNIT).sum(axis=1)
+        score, docs = score * UNIT, self.docs[place]
+        order = np.lexsort((docs, -score, query))
+        rank = np.arange(len(order)) - np.searchsorted(query, query)
+        order = order[(rank < k) & (score[order] >= least[query[order]])]
+        return query[order], docs[order], score[order]
 
 
 def _ranges(start: np.ndarray, end: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,15 +169,31 @@ def _ranges(start: np.ndarray, end: np.ndarray, value: np.ndarray) -> tuple[np.n
     return np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n), np.repeat(value, n)
 
 
+def _groups(firsts: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of queries to score together."""
+    i, n = 0, len(firsts) - 1
+    while i < n:
+        j = min(i + TOGETHER, max(i + 1, int(np.searchsorted(firsts, firsts[i] + TERMS_TOGETHER, "right")) - 1))
+        yield i, j
+        i = j
+
+
 def _search(queries, mean_length: float, k: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, firsts, terms, weights, floors = queries.value
+        floors = floors.copy()
         for batch in batches:
             for row in range(len(batch)):
                 shard = Shard({c: batch.column(c)[row] for c in batch.schema.names}, mean_length)
-                for query, a, b, floor in zip(ids, firsts, firsts[1:], floors):
-                    docs, scores = shard.best(terms[a:b], weights[a:b], k, floor)
-                    yield pa.record_batch({"query_id": np.full(len(docs), query), "doc_id": docs, "score": scores})
+                for i, j in _groups(firsts):
+                    mine = slice(firsts[i], firsts[j])
+                    query, docs, scores = shard.best(firsts[i:j + 1] - firsts[i], terms[mine], weights[mine], k,
+                                                     floors[i:j])
+                    # The k-th best of this shard is a floor for the next ones of the task.
+                    last = np.flatnonzero(np.bincount(query, minlength=j - i) == k)
+                    kth = scores[np.searchsorted(query, last, "right") - 1]
+                    floors[i + last] = np.maximum(floors[i + last], kth)
+                    yield pa.record_batch({"query_id": ids[i + query], "doc_id": docs, "score": scores})
     return run
 
 

@@ -228,6 +228,27 @@ def test_search_is_exact(docs, empty, shards):
     assert search.search(search.build_index(empty), empty).count() == 0
 
 
+@pytest.mark.parametrize("frequent", [0, 3, 1024])
+def test_queries_scored_together_match_each_alone(monkeypatch, frequent):
+    monkeypatch.setattr(search, "FREQUENT", frequent)
+    draw, docs = np.random.default_rng(5), 300
+    # Made-up counts of 90 terms, the first of them in most documents; every text is there twice.
+    repeats = np.tile(draw.poisson(3 / np.arange(1, 91), (docs // 2, 90)), (2, 1))
+    place, term = np.nonzero(repeats)
+    row = search._shard(0, [np.arange(docs)], [(place, term.astype(np.uint64), repeats[place, term], repeats.sum(axis=1))])
+    shard = search.Shard({c: row.column(c)[0] for c in row.schema.names}, 12.0)
+    asked = [np.sort(draw.choice(99, n, replace=False)).astype(np.uint64) for n in (1, 40, 0, 99, 7)]
+    weights, firsts = draw.random(147), np.cumsum([0, *map(len, asked)])
+    query, found, scores = shard.best(firsts, np.concatenate(asked), weights, 10, np.zeros(5))
+    gain = repeats * 2.2 / (repeats + 1.2 * (0.25 + 0.75 * repeats.sum(axis=1, keepdims=True) / 12.0))
+    for i, terms in enumerate(asked):
+        held = terms < 90
+        wanted = gain[:, terms[held].astype(int)] @ weights[firsts[i]:firsts[i + 1]][held]
+        order = np.lexsort((np.arange(docs), -wanted.round(5)))[:10]
+        assert found[query == i].tolist() == order[wanted[order] > 0].tolist()
+        assert scores[query == i] == pytest.approx(wanted[order][wanted[order] > 0], rel=1e-5)
+
+
 def test_search_without_ids_and_with_very_common_words(spark):
     # Made-up texts: one holds a word more often than 16 bits can count.
     docs = spark.createDataFrame([(None, "red fish"), (4, "red " * 70_000), (4, "blue fish"), (5, None)], "doc_id long, text string")
