@@ -62,10 +62,13 @@ def quarantine_reason(raw_cols=None) -> F.Column:
 def dedupe(raw: DataFrame) -> DataFrame:
     """One row per distinct record (NULL equal to NULL) with ``n_copies``.
 
-    Copies collapse in each task's partial aggregate before the shuffle, so
-    even a record repeated millions of times adds one row per task.
+    Few trips have copies, so counting before the shuffle would hold nearly every row of
+    a split and save nothing.  Rows are dealt by a hash of the record first and counted
+    once; a task holds the distinct records of its share.
     """
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    record = F.xxhash64(*raw.columns)
+    return (raw.repartition(record).groupBy(record.alias("_record"), *raw.columns)
+            .agg(F.count(F.lit(1)).alias("n_copies")).drop("_record"))
 
 
 REFUND_KEY = ("source_file", "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime",

@@ -4,6 +4,7 @@ Cartesian products, weather broadcast to the trips."""
 import pytest
 
 from cabweather.operators import joins as J
+from cabweather.operators import quality
 from cabweather.operators.facts import fact_taxi_trips
 from cabweather.plans import calendar, models, trip_reports
 from cabweather.sources import tables
@@ -64,3 +65,16 @@ def test_large_weather_is_shuffled_with_the_same_rows(spark, small_dir):
 def test_medians_come_from_counts_per_value(spark, small_dir):
     for job in (trip_reports.tip_by_distance_band, calendar.tipping_by_weather_calendar):
         assert "percentile(tip_h" in plan(job(spark, small_dir))
+
+
+def test_copies_are_counted_after_the_only_shuffle(spark, small_dir):
+    df = trip_reports.dedupe_raw_trips(spark, small_dir)
+    steps = plan(df).split("Exchange")
+    assert len(steps) == 2 and "Aggregate" in steps[0] and "Aggregate" not in steps[1]
+
+
+def test_zeros_and_missing_numbers_of_copies_are_equal(spark):
+    rows = [(0.0, "a"), (-0.0, "a"), (float("nan"), None), (float("nan"), None), (None, None), (None, "a")]
+    found = quality.dedupe(spark.createDataFrame(rows, "x double, y string").repartition(5)).collect()
+    assert sorted((str(abs(r.x)) if r.x is not None else "", r.y or "", r.n_copies) for r in found) == [
+        ("", "", 1), ("", "a", 1), ("0.0", "a", 2), ("nan", "", 2)]
