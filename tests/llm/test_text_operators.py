@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -156,6 +157,19 @@ def test_words_encoded_once_match_the_library():
         assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == coded.ids
 
 
+def test_many_texts_share_their_words(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY)
+    monkeypatch.setattr(token_files, "REMEMBERED", 40)
+    tokenizer, library = token_files.WordTokenizer(path), Tokenizer.from_file(path)
+    texts = ["One two, two's", "", "two\u00a0ONE \u4e2d\u6587 caf\u00e9", "\x0btwo.one\r\n", " ".join(f"w{i}x" for i in range(50))]
+    for _ in range(2):
+        ids, at = tokenizer.encode_all(pa.array(texts, pa.large_string()))
+        assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [library.encode(t).ids for t in texts]
+    known = len(tokenizer.rows)
+    tokenizer.encode_all(pa.array(["ONE,two TWO.one one's"], pa.large_string()))
+    assert known <= 40 and len(tokenizer.rows) == known
+
+
 @pytest.mark.parametrize("bits", [1, 5, 13, 16, 17])
 def test_packed_ids_are_read_from_the_middle(bits):
     ids = np.random.default_rng(0).integers(0, 2**bits, 1000)
