@@ -8,16 +8,14 @@ the trips themselves.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabweather.functions.trips import file_year_month, pickup_day_of_week, pickup_hour
 from cabweather.operators.joins import with_calendar_weather
-from cabweather.session import run_dir
 from cabweather.sources.warehouse import stored
 
 CARD = 1
@@ -49,25 +47,28 @@ def tip_cases(trips: DataFrame, weather: DataFrame) -> DataFrame:
                         (F.col("tip_amount") > 0).cast("double").alias("tipped")).agg(F.count("*").alias("trips"))
 
 
-def fit_tips(cases: DataFrame) -> PipelineModel:
-    """A logistic regression on ``cases``; a class that it never saw has no effect.
+def fit_tips(cases: DataFrame) -> Column:
+    """The chance of a tip by a logistic regression on ``cases``; a class that it never saw has no effect.
 
-    The model is stored and read back, which leaves its training summary behind.  The summary holds the
-    session, and a session that has observed a write can't be sent to tasks.
+    It is an expression over the features, which holds one number for each class.  The fitted model itself
+    can't be sent to tasks when something in it refers to the session.
     """
     total = cases.agg(F.sum("trips")).first()[0]
     if not total:
         raise ValueError("no card trips to learn from")
     codes, flags = [f"{c}_code" for c in FEATURES], [f"{c}_flags" for c in FEATURES]
-    fitted = Pipeline(stages=[
+    classes, encoder, _, model = Pipeline(stages=[
         StringIndexer(inputCols=list(FEATURES), outputCols=codes, handleInvalid="keep"),
         OneHotEncoder(inputCols=codes, outputCols=flags, dropLast=False),
         VectorAssembler(inputCols=flags, outputCol="features"),
         LogisticRegression(labelCol="tipped", weightCol="trips", standardization=False, regParam=PRIOR_TRIPS / total),
-    ]).fit(cases)
-    path = run_dir(cases.sparkSession, "tip-model")
-    fitted.save(path)
-    return PipelineModel.load(path)
+    ]).fit(cases).stages
+    effects, score, start = model.coefficients.toArray().tolist(), F.lit(model.intercept), 0
+    for feature, known, size in zip(FEATURES, classes.labelsArray, encoder.categorySizes):
+        effect = F.map_from_arrays(F.lit(list(known)), F.lit(effects[start:start + len(known)]))
+        score += F.coalesce(effect[F.col(feature)], F.lit(0.0))
+        start += size
+    return 1 / (1 + F.exp(-score))
 
 
 def log_loss(chance: Column) -> Column:
@@ -91,8 +92,7 @@ def tip_scores(trips: DataFrame, weather: DataFrame, held_out: int = 1) -> DataF
     first = months[-held_out]
     known = cases.where(F.col("month") < first)
     base = known.agg(F.sum(F.col("tipped") * F.col("trips")) / F.sum("trips")).first()[0]
-    scored = fit_tips(known).transform(cases.where(F.col("month") >= first)).withColumn(
-        "chance", vector_to_array("probability")[1])
+    scored = cases.where(F.col("month") >= first).withColumn("chance", fit_tips(known))
     share = {c: F.sum(F.col(c) * F.col("trips")) / F.sum("trips") for c in ("tipped", "chance")}
     return scored.groupBy("month").agg(
         F.sum("trips").alias("nb_trips"), share["tipped"].alias("tipped_share"),

@@ -47,6 +47,12 @@ def test_tips_are_scored_after_an_observed_write(spark):
     assert [(r.month, r.nb_trips) for r in scores] == [("2026-02", 300)]
 
 
+def test_tips_are_scored_without_the_model_in_tasks(spark):
+    trips = spark.createDataFrame([*made_up_trips(random.Random(6), 600)], TRIP)
+    scores = tip_model.tip_scores(trips, spark.createDataFrame([], WEATHER))
+    assert "UDF" not in scores._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_no_feature_reveals_the_tip(spark):
     rows = [*made_up_trips(random.Random(4), 200)]
     trips, weather = spark.createDataFrame(rows, TRIP), spark.createDataFrame([], WEATHER)
