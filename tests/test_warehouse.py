@@ -45,7 +45,7 @@ WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 def watch_writers(spark, monkeypatch):
     """The files that a task may hold open at each write from now on.
 
-    Without open files for every part, each task sorts all of its rows first.
+    A task sorts its remaining rows once it holds that many open, so every part needs a file and one stays free.
     """
     seen, write = [], DataFrameWriter.parquet
     def watched(self, *args, **kwargs):
@@ -60,7 +60,7 @@ def test_parts_are_written_side_by_side(spark, tmp_path, monkeypatch):
     table = Warehouse(spark, str(tmp_path / "wh")).table("source_data", "t")
     rows = spark.range(90).withColumn("part", F.concat(F.lit("p"), F.col("id") % 3))
     table.replace_parts(rows, "part", ["p0", "p1", "p2"])
-    assert seen == [3] and spark.conf.get(WRITERS) == before
+    assert seen == [4] and spark.conf.get(WRITERS) == before
     assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, rows.collect()))
 
 
