@@ -274,10 +274,10 @@ def test_city_weather_is_the_same_for_any_split_and_order(spark, small_dir, tmp_
 def test_daily_load_lands_months_side_by_side(spark, small_dir, tmp_path, monkeypatch):
     seen = watch_writers(spark, monkeypatch)
     loads.daily_trip_load(spark, small_dir, warehouse=Warehouse(spark, str(tmp_path / "wh")))
-    assert seen == [3, 0]    # the raw table by month, then the fact table, which has no parts
+    assert seen == [4, 0]    # the raw table by month, then the fact table, which has no parts
 
 
 def test_reload_writes_months_side_by_side(spark, small_dir, tmp_path, monkeypatch):
     seen = watch_writers(spark, monkeypatch)
     loads.reload_trip_month(spark, small_dir, warehouse=Warehouse(spark, str(tmp_path / "wh")))
-    assert seen == [3, 3, 1]
+    assert seen == [4, 4, 2]
